@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import dimensions, facts, nav, staging
+from lookthrough.plans import analysis, dimensions, facts, nav, staging
 from lookthrough.sources import Warehouse, read_company_data, read_fund_data
 
 
@@ -115,3 +115,114 @@ def company_nav_implied_model(spark: SparkSession, source_dir: str) -> DataFrame
 
 def company_nav_implied(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     return _store(spark, company_nav_implied_model(spark, source_dir), "presentation", "fct_company_nav_implied", warehouse)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _models(spark: SparkSession, source_dir: str, detail: bool = False):
+    """Lazy method 1, method 2 and fund NAV over one shared staging plan."""
+    stg_f = staged_funds(spark, source_dir)
+    stg_c = staged_companies(spark, source_dir)
+    cur_f = facts.current_fund_transactions(stg_f)
+    cur_v = facts.current_valuations(stg_c)
+    extra = ("sector", "country", "region") if detail else ()
+    m1 = nav.company_nav_by_commitment(cur_v, cur_f, dimensions.fund_dimension(stg_f), extra)
+    fn = nav.fund_nav(cur_f)
+    m2 = nav.company_nav_implied(cur_v, fn)
+    return m1, m2, fn
+
+
+def method_comparison(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    m1, m2, _ = _models(spark, source_dir)
+    return analysis.method_comparison(m1, m2, tolerance)
+
+
+def comparison_summary(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    m1, m2, _ = _models(spark, source_dir)
+    return analysis.comparison_summary(analysis.method_comparison(m1, m2, tolerance), m1, m2)
+
+
+def reconcile_nav_model(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    m1, _, fn = _models(spark, source_dir)
+    return analysis.reconcile_nav(m1, fn, tolerance)
+
+
+def reconcile_nav(
+    spark: SparkSession,
+    source_dir: str,
+    tolerance: float = analysis.DEFAULT_TOLERANCE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Reconciliation of this run, also appended to a history table keyed by
+    run time so that breaks can be trended across runs."""
+    from pyspark.sql import functions as F
+
+    wh = warehouse or Warehouse.for_run(spark, "reconcile_nav")
+    recon = reconcile_nav_model(spark, source_dir, tolerance)
+    wh.append(recon.withColumn("run_at", F.current_timestamp()), "history", "nav_reconciliation")
+    runs = wh.read(spark, "history", "nav_reconciliation")
+    latest = runs.agg(F.max("run_at").alias("run_at"))
+    return runs.join(latest, "run_at").drop("run_at")
+
+
+def residual_trend(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    return analysis.residual_trend(reconcile_nav_model(spark, source_dir, tolerance))
+
+
+def quarter_end_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg_f = staged_funds(spark, source_dir)
+    stg_c = staged_companies(spark, source_dir)
+    fn = nav.fund_nav(facts.current_fund_transactions(stg_f))
+    return analysis.quarter_end_nav(fn, dimensions.date_dimension(stg_f, stg_c))
+
+
+def company_exposure(spark: SparkSession, source_dir: str, include_plug: bool = True) -> DataFrame:
+    m1, _, _ = _models(spark, source_dir)
+    return analysis.company_exposure(m1, include_plug)
+
+
+def sector_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    m1, _, _ = _models(spark, source_dir, detail=True)
+    return analysis.attribute_exposure(m1, ["sector"])
+
+
+def geography_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    m1, _, _ = _models(spark, source_dir, detail=True)
+    return analysis.attribute_exposure(m1, ["country", "region"])
+
+
+def top_exposures(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    m1, _, _ = _models(spark, source_dir)
+    return analysis.top_exposures(analysis.company_exposure(m1, include_plug=False), k)
+
+
+def quarterly_cashflows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.quarterly_cashflows(facts.current_fund_transactions(staged_funds(spark, source_dir)))
+
+
+def other_assets_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.other_assets_share(facts.current_valuations(staged_companies(spark, source_dir)))
+
+
+def pre_commitment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg_f = staged_funds(spark, source_dir)
+    stg_c = staged_companies(spark, source_dir)
+    cur_f = facts.current_fund_transactions(stg_f)
+    m1 = nav.company_nav_by_commitment(facts.current_valuations(stg_c), cur_f, dimensions.fund_dimension(stg_f))
+    return analysis.pre_commitment_rows(m1, cur_f)
+
+
+def shifted_year_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg_f = staged_funds(spark, source_dir)
+    stg_c = staged_companies(spark, source_dir)
+    fn = nav.fund_nav(facts.current_fund_transactions(stg_f))
+    return analysis.shifted_year_suspects(fn, facts.current_valuations(stg_c), stg_c)
+
+
+def holding_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.holding_periods(facts.current_valuations(staged_companies(spark, source_dir)))
+
+
+def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir)))
