@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, dimensions, facts, nav, staging
-from lookthrough.sources import Warehouse, read_company_data, read_fund_data
+from lookthrough.plans import analysis, dimensions, facts, nav, quality, staging
+from lookthrough.sources import Warehouse, read_company_data, read_fund_data, read_manifest
 
 
 # ---------------------------------------------------------------- inputs
@@ -226,3 +226,101 @@ def holding_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- checks
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(
+        dimensions.fund_dimension(staged_funds(spark, source_dir)),
+        dimensions.company_dimension(staged_companies(spark, source_dir)),
+    )
+
+
+def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique_combination(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    stg_f = staged_funds(spark, source_dir)
+    return quality.check_accepted_values(stg_f, staged_companies(spark, source_dir), dimensions.fund_dimension(stg_f))
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_relationship(
+        staged_companies(spark, source_dir), dimensions.fund_dimension(staged_funds(spark, source_dir))
+    )
+
+
+def check_date_range(spark: SparkSession, source_dir: str, today=None) -> DataFrame:
+    return quality.check_date_range(staged_funds(spark, source_dir), staged_companies(spark, source_dir), today)
+
+
+def check_one_name_per_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_one_name_per_id(staged_companies(spark, source_dir))
+
+
+def check_equal_rowcount(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Loaded lines against the rows of the stored staging tables."""
+    wh = warehouse or Warehouse.for_run(spark, "check_equal_rowcount")
+    stg_f = wh.write_and_read(spark, staged_funds(spark, source_dir), "preparation", "stg_fund_data")
+    stg_c = wh.write_and_read(spark, staged_companies(spark, source_dir), "preparation", "stg_company_data")
+    return quality.check_equal_rowcount(
+        read_fund_data(spark, source_dir, dedupe=False), read_company_data(spark, source_dir, dedupe=False), stg_f, stg_c
+    )
+
+
+def check_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_business_rules(staged_funds(spark, source_dir))
+
+
+def version_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.version_jumps(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+
+
+def _validate(spark, lines: DataFrame, rules, name: str, warehouse: Warehouse | None) -> DataFrame:
+    wh = warehouse or Warehouse.for_run(spark, f"validate_{name}")
+    checked = quality.with_reasons(lines, rules)
+    wh.write(quality.validated(checked), "raw", f"{name}_validated")
+    return wh.write_and_read(spark, quality.quarantined(checked), "quarantine", name)
+
+
+def validate_fund_extract(spark: SparkSession, source_dir: str, today=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Failing fund lines with every reason (quarantine); passing lines go to the validated raw table."""
+    return _validate(spark, read_fund_data(spark, source_dir), quality.fund_line_rules(today), "fund_data", warehouse)
+
+
+def validate_company_extract(spark: SparkSession, source_dir: str, today=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Failing company lines with every reason (quarantine); passing lines go to the validated raw table."""
+    return _validate(spark, read_company_data(spark, source_dir), quality.company_line_rules(today), "company_data", warehouse)
+
+
+def manifest_rowcount_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.manifest_rowcount_check(
+        read_manifest(spark, source_dir),
+        read_fund_data(spark, source_dir, dedupe=False),
+        read_company_data(spark, source_dir, dedupe=False),
+    )
+
+
+def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_deliveries(
+        read_fund_data(spark, source_dir, dedupe=False), read_company_data(spark, source_dir, dedupe=False)
+    )
+
+
+def check_freshness(spark: SparkSession, source_dir: str, now=None, max_age_days: int = 120, alert: bool = True) -> DataFrame:
+    """Freshness per feed and dataset; logs a warning naming every overdue feed."""
+    result = quality.check_freshness(read_manifest(spark, source_dir), now, max_age_days)
+    if alert:
+        quality.alert_stale(result)
+    return result
+
+
+def late_corrections(spark: SparkSession, source_dir: str, threshold_days: int = 90) -> DataFrame:
+    return quality.late_corrections(read_fund_data(spark, source_dir), read_company_data(spark, source_dir), threshold_days)

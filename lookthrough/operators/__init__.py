@@ -4,6 +4,7 @@ from lookthrough.operators.versions import current_versions, flag_current_versio
 from lookthrough.operators.series import cumulative_as_of, roll_forward
 from lookthrough.operators.compare import align_full_outer, classify_difference
 from lookthrough.operators.measures import split_measures
+from lookthrough.operators import checks
 
 __all__ = [
     "current_versions",
@@ -14,4 +15,5 @@ __all__ = [
     "align_full_outer",
     "classify_difference",
     "split_measures",
+    "checks",
 ]
