@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, dimensions, facts, nav, quality, staging
+from lookthrough.plans import analysis, dimensions, facts, history, nav, quality, staging
 from lookthrough.sources import Warehouse, read_company_data, read_fund_data, read_manifest
 
 
@@ -324,3 +324,55 @@ def check_freshness(spark: SparkSession, source_dir: str, now=None, max_age_days
 
 def late_corrections(spark: SparkSession, source_dir: str, threshold_days: int = 90) -> DataFrame:
     return quality.late_corrections(read_fund_data(spark, source_dir), read_company_data(spark, source_dir), threshold_days)
+
+
+# ---------------------------------------------------------------- history
+
+# Default moment for point-in-time questions: the end of 2019, UTC.
+DEFAULT_AS_OF = "2019-12-31T23:59:59.999999Z"
+
+
+def as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fund NAV from only the lines extracted at or before ``as_of``."""
+    lines = read_fund_data(spark, source_dir, dedupe=False)
+    stg = staging.stage_funds(history.known_at(lines, as_of).dropDuplicates(["source_file", "line_no"]))
+    return nav.fund_nav(facts.current_fund_transactions(stg))
+
+
+def company_nav_as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Method 2 look-through from only the lines of both extracts known at ``as_of``."""
+    f = history.known_at(read_fund_data(spark, source_dir, dedupe=False), as_of).dropDuplicates(["source_file", "line_no"])
+    c = history.known_at(read_company_data(spark, source_dir, dedupe=False), as_of).dropDuplicates(["source_file", "line_no"])
+    cur_f = facts.current_fund_transactions(staging.stage_funds(f))
+    return nav.company_nav_implied(facts.current_valuations(staging.stage_companies(c)), nav.fund_nav(cur_f))
+
+
+def nav_vintages(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """NAV changes per extract day, appended to a history table partitioned by vintage."""
+    wh = warehouse or Warehouse.for_run(spark, "nav_vintages")
+    changes = history.nav_vintages(history.fund_nav_vintage_views(staged_funds(spark, source_dir)))
+    path = wh.path("history", "fund_nav_vintages")
+    (
+        changes.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("vintage_date")
+        .parquet(path)
+    )
+    stored = spark.read.parquet(path)
+    return stored.select("vintage_date", "fund_name", "report_date", "nav", "previous_nav")
+
+
+def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.restatement_impact(history.fund_nav_vintage_views(staged_funds(spark, source_dir)))
+
+
+def restatement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.restatement_audit(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+
+
+def fund_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _store(spark, history.fund_scd2_history(staged_funds(spark, source_dir)), "history", "fund_scd2", warehouse)
+
+
+def company_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return _store(spark, history.company_scd2_history(staged_companies(spark, source_dir)), "history", "company_scd2", warehouse)
