@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, dimensions, facts, history, nav, quality, staging
+from lookthrough.plans import analysis, build, dimensions, facts, history, nav, quality, staging, suite
 from lookthrough.sources import Warehouse, read_company_data, read_fund_data, read_manifest
 
 
@@ -376,3 +376,45 @@ def fund_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 def company_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     return _store(spark, history.company_scd2_history(staged_companies(spark, source_dir)), "history", "company_scd2", warehouse)
+
+
+# ---------------------------------------------------------------- build
+
+
+def quality_report(spark: SparkSession, source_dir: str, today=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build every model, then report failures and status of each declared check."""
+    wh = warehouse or Warehouse.for_run(spark, "quality_report")
+    tables = build.build_models(spark, source_dir, wh)
+    return suite.quality_report(tables, today=today)
+
+
+def publish_if_valid(spark: SparkSession, source_dir: str, today=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build, check, store failing rows and publish only if every check passes."""
+    wh = warehouse or Warehouse.for_run(spark, "publish_if_valid")
+    return build.publish_if_valid(spark, build.build_models(spark, source_dir, wh), wh, today)
+
+
+def build_all(spark: SparkSession, source_dir: str, today=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Full build entry point: stage, model, check, publish.
+
+    Returns one row per stored table (layer, table, rows) and one row per
+    published table when the suite passed.
+    """
+    from pyspark.sql import functions as F
+
+    wh = warehouse or Warehouse.for_run(spark, "build_all")
+    tables = build.build_models(spark, source_dir, wh)
+    report = build.publish_if_valid(spark, tables, wh, today)
+    published = report.select("published").limit(1).collect()[0]["published"]
+    layers = {"stg_fund_data": "preparation", "stg_company_data": "preparation"}
+    parts = []
+    for name, df in tables.items():
+        layer = layers.get(name, "presentation")
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows"))
+        if published and layer == "presentation":
+            stored = spark.read.parquet(wh.path("published", name))
+            parts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("published").alias("layer"), F.lit(name).alias("table_name"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
