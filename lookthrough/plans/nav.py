@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookthrough.functions import date_key, safe_ratio, scaled_ratio, surrogate_key
-from lookthrough.operators import cumulative_as_of, roll_forward
+from lookthrough.operators import roll_forward
 
 NAV_TYPES = ("Valuation", "Call", "Distribution")
 CASHFLOW_TYPES = ("Call", "Distribution")
@@ -56,6 +56,28 @@ def fund_nav_from_fact(fund_txns: DataFrame) -> DataFrame:
     return fund_nav(fund_txns.where("is_latest_restatement"))
 
 
+def commitment_schedule(current_fund_txns: DataFrame) -> DataFrame:
+    """Per fund, its current commitments as an array of (date, amount).
+
+    One row per fund; the array holds at most one entry per calendar day of
+    the fund's life (the key is fund, type and date), so it stays small
+    however many company rows read it.
+    """
+    commitments = current_fund_txns.where(
+        (F.col("transaction_type") == "Commitment") & F.col("fund_name").isNotNull() & F.col("transaction_date").isNotNull()
+    )
+    entry = F.struct(F.col("transaction_date").alias("d"), F.coalesce("transaction_amount", F.lit(0)).alias("amount"))
+    return commitments.groupBy("fund_name").agg(F.collect_list(entry).alias("commitments"))
+
+
+def commitments_to_date(schedule_col: str, date_col: str):
+    """Sum of the schedule's amounts dated on or before the row's date; 0 if none."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    dated = F.filter(F.col(schedule_col), lambda c: c["d"] <= F.col(date_col))
+    total = F.aggregate(dated, zero, lambda acc, c: (acc + c["amount"]).cast("decimal(38,2)"))
+    return F.coalesce(total, zero)
+
+
 def company_nav_by_commitment(
     current_vals: DataFrame,
     current_fund_txns: DataFrame,
@@ -71,18 +93,15 @@ def company_nav_by_commitment(
     NAV 0 and is flagged.  The fund join is inner, so unknown funds drop out
     and a fund with conflicting attribute rows yields one copy per row.
 
-    Cumulative commitments are computed on distinct (fund, date) probes with
-    a running window, then joined back on (fund, date), so no task ever sorts
-    a whole fund's company rows.
+    Commitments to date come from a one-row-per-fund lookup (see
+    ``commitment_schedule``) evaluated on each valuation row, so the company
+    rows are computed once and never sorted by fund.
     """
-    commitments = current_fund_txns.where((F.col("transaction_type") == "Commitment") & F.col("fund_name").isNotNull())
-    probes = current_vals.select("fund_name", "transaction_date").distinct()
-    cumulative = cumulative_as_of(
-        probes, commitments, ["fund_name"], "transaction_date", "transaction_date", "transaction_amount", "cumulative_commitment_amount"
-    )
+    schedule = commitment_schedule(current_fund_txns)
     sized = funds.select("fund_name", "fund_size")
-    rows = current_vals.join(cumulative, ["fund_name", "transaction_date"]).join(sized, "fund_name")
-    cum = F.col("cumulative_commitment_amount")
+    rows = current_vals.join(schedule, "fund_name", "left").join(sized, "fund_name")
+    rows = rows.withColumn("_cum", commitments_to_date("commitments", "transaction_date"))
+    cum = F.col("_cum")
     return rows.select(
         surrogate_key("fund_name", "company_id", "transaction_date").alias("company_nav_key"),
         surrogate_key("fund_name").alias("fund_key"),
@@ -108,13 +127,15 @@ def company_nav_implied(current_vals: DataFrame, nav: DataFrame) -> DataFrame:
     Each current valuation whose fund and date exactly match a fund NAV row
     gets ``nav * value / total``, the total being all current valuations of
     that fund and date (Other Assets included).  Per fund and date the
-    allocations add up to the fund NAV.
+    allocations add up to the fund NAV.  All valuations of a fund-date join
+    the same NAV row or none, so the total is a window over the joined rows:
+    one pass, no aggregate joined back.
     """
-    totals = current_vals.groupBy("fund_name", "transaction_date").agg(
-        F.sum("transaction_amount").alias("total_company_valuation")
-    )
+    fund_date = Window.partitionBy("fund_name", "transaction_date")
     navs = nav.select("fund_name", F.col("report_date").alias("transaction_date"), F.col("nav").alias("fund_nav"))
-    rows = current_vals.join(navs, ["fund_name", "transaction_date"]).join(totals, ["fund_name", "transaction_date"])
+    rows = current_vals.join(navs, ["fund_name", "transaction_date"]).withColumn(
+        "total_company_valuation", F.sum("transaction_amount").over(fund_date)
+    )
     total = F.col("total_company_valuation")
     return rows.select(
         surrogate_key("fund_name", "company_id", "transaction_date").alias("company_nav_key"),
