@@ -37,12 +37,14 @@ def known_at(lines: DataFrame, as_of) -> DataFrame:
 def fund_nav_vintage_views(stg_funds: DataFrame) -> DataFrame:
     """Fund NAV as it was known at the end of every day the fund received lines.
 
-    Returns (fund_name, vintage_date, report_date, valuation_date, nav).  A
-    fund's view only changes on days it receives NAV lines, so views are built
-    per fund and such day only.  Each line is copied to the fund's later
-    vintages by exploding a per-fund array of vintage days (one row per fund
-    on the lookup side, so the join never fans out), and every later step
-    partitions by (fund, vintage), spreading a large fund over many tasks.
+    Returns (fund_name, vintage_date, previous_vintage, next_vintage,
+    report_date, valuation_date, nav), where previous and next are the
+    fund's neighbouring vintage days (NULL at either end).  A fund's view only
+    changes on days it receives NAV lines, so views are built per fund and
+    such day only.  Each line is copied to the fund's later vintages by
+    exploding a per-fund array of vintage days (one row per fund on the
+    lookup side, so the join never fans out), and every later step partitions
+    by (fund, vintage), spreading a large fund over many tasks.
     """
     usable = stg_funds.where(
         F.col("transaction_type").isin(*NAV_TYPES) & F.col("fund_name").isNotNull() & F.col("transaction_date").isNotNull()
@@ -58,13 +60,28 @@ def fund_nav_vintage_views(stg_funds: DataFrame) -> DataFrame:
         utc_date("extracted_at").alias("_day"),
     )
     days = usable.groupBy("fund_name").agg(F.array_sort(F.collect_set("_day")).alias("_days"))
-    expanded = usable.join(days, "fund_name").select(
+    steps = days.select(
+        "fund_name",
+        F.transform(
+            "_days",
+            lambda d, i: F.struct(
+                d.alias("v"), F.get(F.col("_days"), i - 1).alias("prev"), F.get(F.col("_days"), i + 1).alias("next")
+            ),
+        ).alias("_steps"),
+    )
+    expanded = usable.join(steps, "fund_name").select(
+        *[c for c in usable.columns if c != "_day"],
+        F.explode(F.filter("_steps", lambda s: s["v"] >= F.col("_day"))).alias("_step"),
+    )
+    expanded = expanded.select(
         *[c for c in usable.columns if c != "_day"],
-        F.explode(F.filter("_days", lambda d: d >= F.col("_day"))).alias("vintage_date"),
+        F.col("_step.v").alias("vintage_date"),
+        F.col("_step.prev").alias("previous_vintage"),
+        F.col("_step.next").alias("next_vintage"),
     )
     current = current_versions(expanded, ["vintage_date"] + FUND_TXN_KEY)
     is_flow = F.col("transaction_type").isin(*CASHFLOW_TYPES)
-    daily = current.groupBy("fund_name", "vintage_date", "transaction_date").agg(
+    daily = current.groupBy("fund_name", "vintage_date", "previous_vintage", "next_vintage", "transaction_date").agg(
         F.max(F.when(F.col("transaction_type") == "Valuation", F.col("transaction_amount"))).alias("valuation"),
         F.coalesce(F.sum(F.when(is_flow, F.coalesce(F.col("transaction_amount"), F.lit(0)))), F.lit(0)).alias("cashflow"),
     )
@@ -72,6 +89,8 @@ def fund_nav_vintage_views(stg_funds: DataFrame) -> DataFrame:
     return rolled.select(
         "fund_name",
         "vintage_date",
+        "previous_vintage",
+        "next_vintage",
         F.col("transaction_date").alias("report_date"),
         "valuation_date",
         (F.col("valuation_amount") + F.col("cashflows_since_valuation")).cast("decimal(18,2)").alias("nav"),
@@ -81,44 +100,62 @@ def fund_nav_vintage_views(stg_funds: DataFrame) -> DataFrame:
 def nav_vintages(views: DataFrame) -> DataFrame:
     """Rows whose NAV appeared, changed or vanished between consecutive views.
 
-    The previous view of a fund is relabelled with the fund's next vintage
-    and matched on (fund, vintage, report date); vintages on which a fund
-    got no lines cannot change its view and are skipped.
+    One window per (fund, report date) over the vintages where the row
+    exists: a row is new when it was absent from the fund's previous view,
+    changed when its NAV differs from that view, and vanished at the fund's
+    next vintage when it is absent there.  Vintages on which a fund got no
+    lines cannot change its view and produce nothing.
     """
-    fund_days = views.select("fund_name", "vintage_date").distinct()
-    w = Window.partitionBy("fund_name").orderBy("vintage_date")
-    next_day = fund_days.withColumn("next_vintage", F.lead("vintage_date").over(w))
-    previous = (
-        views.join(next_day, ["fund_name", "vintage_date"])
-        .where(F.col("next_vintage").isNotNull())
-        .select("fund_name", F.col("next_vintage").alias("vintage_date"), "report_date", F.col("nav").alias("previous_nav"))
+    w = Window.partitionBy("fund_name", "report_date").orderBy("vintage_date")
+    seen = views.select(
+        "fund_name",
+        "report_date",
+        "vintage_date",
+        "previous_vintage",
+        "next_vintage",
+        "nav",
+        F.lag("vintage_date").over(w).alias("_lag_v"),
+        F.lag("nav").over(w).alias("_lag_nav"),
+        F.lead("vintage_date").over(w).alias("_lead_v"),
+    )
+    continued = F.col("_lag_v").isNotNull() & (F.col("_lag_v") == F.col("previous_vintage"))
+    no_nav = F.lit(None).cast("decimal(18,2)")
+
+    def change(day, now, before):
+        return F.struct(day.alias("vintage_date"), now.alias("nav"), before.alias("previous_nav"))
+
+    here = F.when(~continued, change(F.col("vintage_date"), F.col("nav"), no_nav)).when(
+        F.col("nav") != F.col("_lag_nav"), change(F.col("vintage_date"), F.col("nav"), F.col("_lag_nav"))
     )
-    keys = ["fund_name", "vintage_date", "report_date"]
-    both = views.select(*keys, "nav").join(previous, keys, "full_outer")
-    return both.where(~F.col("nav").eqNullSafe(F.col("previous_nav"))).select(
-        "vintage_date", "fund_name", "report_date", "nav", "previous_nav"
+    gone = F.when(
+        F.col("next_vintage").isNotNull() & (F.col("_lead_v").isNull() | (F.col("_lead_v") != F.col("next_vintage"))),
+        change(F.col("next_vintage"), no_nav, F.col("nav")),
+    )
+    events = seen.select("fund_name", "report_date", F.explode(F.filter(F.array(here, gone), lambda e: e.isNotNull())).alias("e"))
+    return events.select(
+        F.col("e.vintage_date").alias("vintage_date"), "fund_name", "report_date", F.col("e.nav").alias("nav"), F.col("e.previous_nav").alias("previous_nav")
     )
 
 
 def restatement_impact(views: DataFrame) -> DataFrame:
-    """Fund NAV rows that moved away from the figure first reported for them."""
-    first = views.groupBy("fund_name", "report_date").agg(
+    """Fund NAV rows that moved away from the figure first reported for them.
+
+    One aggregate per (fund, report date): the first view holding the row,
+    and the row in the fund's latest view (the view with no next vintage).
+    """
+    per_row = views.groupBy("fund_name", "report_date").agg(
         F.min("vintage_date").alias("first_reported_date"),
         F.min_by("nav", "vintage_date").alias("first_reported_nav"),
+        F.max_by("nav", "vintage_date").alias("nav"),
+        F.max_by(F.col("next_vintage").isNull(), "vintage_date").alias("_current"),
     )
-    last_day = views.groupBy("fund_name").agg(F.max("vintage_date").alias("vintage_date"))
-    latest = views.join(last_day, ["fund_name", "vintage_date"]).select("fund_name", "report_date", "nav")
-    return (
-        latest.join(first, ["fund_name", "report_date"])
-        .where(F.col("nav") != F.col("first_reported_nav"))
-        .select(
-            "fund_name",
-            "report_date",
-            "first_reported_date",
-            "first_reported_nav",
-            "nav",
-            (F.col("nav") - F.col("first_reported_nav")).cast("decimal(18,2)").alias("impact"),
-        )
+    return per_row.where(F.col("_current") & (F.col("nav") != F.col("first_reported_nav"))).select(
+        "fund_name",
+        "report_date",
+        "first_reported_date",
+        "first_reported_nav",
+        "nav",
+        (F.col("nav") - F.col("first_reported_nav")).cast("decimal(18,2)").alias("impact"),
     )
 
 
