@@ -85,7 +85,7 @@ def current_company_valuations(spark: SparkSession, source_dir: str) -> DataFram
 
 def fund_nav_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fund NAV from the current fund transactions (lazy)."""
-    return nav.fund_nav(facts.current_fund_transactions(staged_funds(spark, source_dir)))
+    return nav.fund_nav(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
 def fund_nav(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,8 +96,8 @@ def company_nav_by_commitment_model(spark: SparkSession, source_dir: str, extra_
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
     return nav.company_nav_by_commitment(
-        facts.current_valuations(stg_c),
-        facts.current_fund_transactions(stg_f),
+        facts.current_valuations(stg_c, facts.VALUATION_INPUT + tuple(extra_columns)),
+        facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT),
         dimensions.fund_dimension(stg_f),
         extra_columns,
     )
@@ -110,7 +110,10 @@ def company_nav_by_commitment(spark: SparkSession, source_dir: str, warehouse: W
 def company_nav_implied_model(spark: SparkSession, source_dir: str) -> DataFrame:
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
-    return nav.company_nav_implied(facts.current_valuations(stg_c), nav.fund_nav(facts.current_fund_transactions(stg_f)))
+    return nav.company_nav_implied(
+        facts.current_valuations(stg_c, facts.VALUATION_INPUT),
+        nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT)),
+    )
 
 
 def company_nav_implied(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -124,9 +127,9 @@ def _models(spark: SparkSession, source_dir: str, detail: bool = False):
     """Lazy method 1, method 2 and fund NAV over one shared staging plan."""
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
-    cur_f = facts.current_fund_transactions(stg_f)
-    cur_v = facts.current_valuations(stg_c)
-    extra = ("sector", "country", "region") if detail else ()
+    cur_f = facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT)
+    extra = facts.VALUATION_DETAIL if detail else ()
+    cur_v = facts.current_valuations(stg_c, facts.VALUATION_INPUT + extra)
     m1 = nav.company_nav_by_commitment(cur_v, cur_f, dimensions.fund_dimension(stg_f), extra)
     fn = nav.fund_nav(cur_f)
     m2 = nav.company_nav_implied(cur_v, fn)
@@ -173,7 +176,7 @@ def residual_trend(spark: SparkSession, source_dir: str, tolerance: float = anal
 def quarter_end_nav(spark: SparkSession, source_dir: str) -> DataFrame:
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
-    fn = nav.fund_nav(facts.current_fund_transactions(stg_f))
+    fn = nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT))
     return analysis.quarter_end_nav(fn, dimensions.date_dimension(stg_f, stg_c))
 
 
@@ -198,34 +201,35 @@ def top_exposures(spark: SparkSession, source_dir: str, k: int = 10) -> DataFram
 
 
 def quarterly_cashflows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis.quarterly_cashflows(facts.current_fund_transactions(staged_funds(spark, source_dir)))
+    return analysis.quarterly_cashflows(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
 def other_assets_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis.other_assets_share(facts.current_valuations(staged_companies(spark, source_dir)))
+    return analysis.other_assets_share(facts.current_valuations(staged_companies(spark, source_dir), facts.VALUATION_INPUT))
 
 
 def pre_commitment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
-    cur_f = facts.current_fund_transactions(stg_f)
-    m1 = nav.company_nav_by_commitment(facts.current_valuations(stg_c), cur_f, dimensions.fund_dimension(stg_f))
+    cur_f = facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT)
+    cur_v = facts.current_valuations(stg_c, facts.VALUATION_INPUT)
+    m1 = nav.company_nav_by_commitment(cur_v, cur_f, dimensions.fund_dimension(stg_f))
     return analysis.pre_commitment_rows(m1, cur_f)
 
 
 def shifted_year_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
-    fn = nav.fund_nav(facts.current_fund_transactions(stg_f))
-    return analysis.shifted_year_suspects(fn, facts.current_valuations(stg_c), stg_c)
+    fn = nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT))
+    return analysis.shifted_year_suspects(fn, facts.current_valuations(stg_c, facts.VALUATION_INPUT), stg_c)
 
 
 def holding_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis.holding_periods(facts.current_valuations(staged_companies(spark, source_dir)))
+    return analysis.holding_periods(facts.current_valuations(staged_companies(spark, source_dir), facts.VALUATION_INPUT))
 
 
 def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir)))
+    return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
 # ---------------------------------------------------------------- checks
@@ -336,15 +340,15 @@ def as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> Da
     """Fund NAV from only the lines extracted at or before ``as_of``."""
     lines = read_fund_data(spark, source_dir, dedupe=False)
     stg = staging.stage_funds(history.known_at(lines, as_of).dropDuplicates(["source_file", "line_no"]))
-    return nav.fund_nav(facts.current_fund_transactions(stg))
+    return nav.fund_nav(facts.current_fund_transactions(stg, facts.FUND_NAV_INPUT))
 
 
 def company_nav_as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Method 2 look-through from only the lines of both extracts known at ``as_of``."""
     f = history.known_at(read_fund_data(spark, source_dir, dedupe=False), as_of).dropDuplicates(["source_file", "line_no"])
     c = history.known_at(read_company_data(spark, source_dir, dedupe=False), as_of).dropDuplicates(["source_file", "line_no"])
-    cur_f = facts.current_fund_transactions(staging.stage_funds(f))
-    return nav.company_nav_implied(facts.current_valuations(staging.stage_companies(c)), nav.fund_nav(cur_f))
+    cur_f = facts.current_fund_transactions(staging.stage_funds(f), facts.FUND_NAV_INPUT)
+    return nav.company_nav_implied(facts.current_valuations(staging.stage_companies(c), facts.VALUATION_INPUT), nav.fund_nav(cur_f))
 
 
 def nav_vintages(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.functions import surrogate_key
 from lookthrough.operators import current_versions, flag_current_version, split_measures
+from lookthrough.operators.versions import TIEBREAK
 
 FUND_TXN_KEY = ["fund_name", "transaction_type", "transaction_date"]
 COMPANY_TXN_KEY = ["fund_name", "company_id", "transaction_type", "transaction_date"]
@@ -19,6 +20,10 @@ FUND_MEASURES = {
     "Valuation": "reported_nav",
 }
 FUND_TYPES = tuple(FUND_MEASURES)
+# Columns the NAV and look-through models read from current rows.
+FUND_NAV_INPUT = ("transaction_amount",)
+VALUATION_INPUT = ("company_name", "transaction_amount")
+VALUATION_DETAIL = ("sector", "country", "region")
 COMPANY_TYPES = ("Valuation",)
 
 
@@ -67,9 +72,19 @@ def company_valuations(stg_companies: DataFrame) -> DataFrame:
     )
 
 
-def current_fund_transactions(stg_funds: DataFrame) -> DataFrame:
-    """The winning restatement of each (fund, type, date); staged columns unchanged."""
-    return current_versions(stg_funds, FUND_TXN_KEY)
+def _pruned(stg: DataFrame, keys: list[str], columns) -> DataFrame:
+    """Keep only the key, the ordering columns and the requested columns, so
+    the packed current-version rows (and their shuffle) carry nothing else."""
+    if columns is None:
+        return stg
+    wanted = list(dict.fromkeys(keys + ["transaction_index", *TIEBREAK, *columns]))
+    return stg.select(*wanted)
+
+
+def current_fund_transactions(stg_funds: DataFrame, columns=None) -> DataFrame:
+    """The winning restatement of each (fund, type, date); staged columns
+    unchanged (or only ``columns`` besides the key and ordering)."""
+    return current_versions(_pruned(stg_funds, FUND_TXN_KEY, columns), FUND_TXN_KEY)
 
 
 def current_company_valuations(stg_companies: DataFrame) -> DataFrame:
@@ -77,7 +92,7 @@ def current_company_valuations(stg_companies: DataFrame) -> DataFrame:
     return current_versions(stg_companies, COMPANY_TXN_KEY)
 
 
-def current_valuations(stg_companies: DataFrame) -> DataFrame:
+def current_valuations(stg_companies: DataFrame, columns=None) -> DataFrame:
     """Current company valuations that the look-through methods use:
     type exactly ``Valuation`` with fund, company and date known.
 
@@ -90,4 +105,4 @@ def current_valuations(stg_companies: DataFrame) -> DataFrame:
         & F.col("company_id").isNotNull()
         & F.col("transaction_date").isNotNull()
     )
-    return current_versions(usable, COMPANY_TXN_KEY)
+    return current_versions(_pruned(usable, COMPANY_TXN_KEY, columns), COMPANY_TXN_KEY)

@@ -27,11 +27,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def loaded_lines(df: DataFrame) -> DataFrame:
     """Each delivered line once: replayed copies collapse.
 
-    Copies are identical, so which one survives does not matter.  The
-    aggregation is partial on the map side, so a file replayed many times
-    shrinks before the shuffle.
+    Copies are identical, so which one survives does not matter.  The lines
+    are hash-partitioned by their key first and de-duplicated after the
+    shuffle, in parallel: copies come from whole replayed files, so they are
+    spread over as many keys as the file has lines and no reducer gets more
+    than one line's copies, while a map-side combine would cost a sort of
+    every row for the few copies it removes.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def read_fund_data(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lookthrough.plans import quality
 from lookthrough.sources.landing import LINE_KEY
 from lookthrough.streaming.ingest import landing_stream
-from lookthrough.streaming.store import BatchTable
+from lookthrough.streaming.store import BatchTable, run_persisted
 
 FILE_KEY = ["dataset", "source_file"]
 SCORE_COLUMNS = ["dataset", "source_file", "extracted_at", "rows", "null_required", "bad_type", "bad_date"]
@@ -56,6 +56,9 @@ def run_quality_stream(spark: SparkSession, landing_dir: str, state_dir: str, ch
     both = streams[0].unionByName(streams[1])
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        run_persisted(batch, lambda rows: score_batch(rows, batch_id))
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.dropDuplicates(["dataset"] + LINE_KEY)
         earlier = ledger.read(spark, before=batch_id)
         if earlier is not None:
