@@ -34,17 +34,55 @@ def known_at(lines: DataFrame, as_of) -> DataFrame:
 # ---------------------------------------------------------------- vintages
 
 
+def _vintage_steps(usable: DataFrame) -> DataFrame:
+    """Per fund, the sorted array of its vintages (days it received NAV lines).
+
+    Each step holds the vintage ``v``, the earliest transaction date ``m``
+    among the lines delivered that day (no NAV row before ``m`` can change at
+    ``v``) and an anchor ``a``: the latest valuation date before ``m`` that is
+    known at ``v`` and whose every version so far has an amount, so it opens
+    a period in the view at ``v``.  Rolling forward from ``a`` reproduces the
+    view at ``v`` for every date from ``a`` on.
+    """
+    touched = usable.groupBy("fund_name", F.col("_day").alias("v")).agg(F.min("transaction_date").alias("m"))
+    valuations = (
+        usable.where(F.col("transaction_type") == "Valuation")
+        .groupBy("fund_name", F.col("transaction_date").alias("vd"))
+        .agg(
+            F.min("_day").alias("first_day"),
+            F.min(F.when(F.col("transaction_amount").isNull(), F.col("_day"))).alias("null_day"),
+        )
+    )
+    anchors = (
+        touched.join(valuations, "fund_name")
+        .where(
+            (F.col("vd") < F.col("m"))
+            & (F.col("first_day") <= F.col("v"))
+            & (F.col("null_day").isNull() | (F.col("null_day") > F.col("v")))
+        )
+        .groupBy("fund_name", "v")
+        .agg(F.max("vd").alias("a"))
+    )
+    steps = touched.join(anchors, ["fund_name", "v"], "left")
+    return steps.groupBy("fund_name").agg(F.array_sort(F.collect_list(F.struct("v", "m", "a"))).alias("_steps"))
+
+
 def fund_nav_vintage_views(stg_funds: DataFrame) -> DataFrame:
-    """Fund NAV as it was known at the end of every day the fund received lines.
-
-    Returns (fund_name, vintage_date, previous_vintage, next_vintage,
-    report_date, valuation_date, nav), where previous and next are the
-    fund's neighbouring vintage days (NULL at either end).  A fund's view only
-    changes on days it receives NAV lines, so views are built per fund and
-    such day only.  Each line is copied to the fund's later vintages by
-    exploding a per-fund array of vintage days (one row per fund on the
-    lookup side, so the join never fans out), and every later step partitions
-    by (fund, vintage), spreading a large fund over many tasks.
+    """The part of each fund's NAV view that can change at each vintage.
+
+    A vintage is a UTC day on which the fund received NAV lines.  For vintage
+    ``v`` the rows returned are the fund NAV, as known at the end of ``v``,
+    for report dates from ``cover_from`` (the earliest date delivered at
+    ``v``) on; earlier dates are unchanged since the previous vintage.  Each
+    row also carries, for its report date, the previous and next vintages
+    whose part covers that date and the last one overall, which is all the
+    diff needs.
+
+    A line is copied only to the later vintages whose recomputed part reaches
+    its date (from the step's anchor valuation on), by exploding a per-fund
+    array of steps after a one-row-per-fund lookup; typically only the
+    latest quarters are recomputed, so the copies stay few.  Later steps
+    partition by (fund, vintage), spreading a large fund over many tasks.
     """
     usable = stg_funds.where(
         F.col("transaction_type").isin(*NAV_TYPES) & F.col("fund_name").isNotNull() & F.col("transaction_date").isNotNull()
@@ -59,77 +97,83 @@ def fund_nav_vintage_views(stg_funds: DataFrame) -> DataFrame:
         "line_no",
         utc_date("extracted_at").alias("_day"),
     )
-    days = usable.groupBy("fund_name").agg(F.array_sort(F.collect_set("_day")).alias("_days"))
-    steps = days.select(
-        "fund_name",
-        F.transform(
-            "_days",
-            lambda d, i: F.struct(
-                d.alias("v"), F.get(F.col("_days"), i - 1).alias("prev"), F.get(F.col("_days"), i + 1).alias("next")
-            ),
-        ).alias("_steps"),
-    )
-    expanded = usable.join(steps, "fund_name").select(
-        *[c for c in usable.columns if c != "_day"],
-        F.explode(F.filter("_steps", lambda s: s["v"] >= F.col("_day"))).alias("_step"),
-    )
-    expanded = expanded.select(
-        *[c for c in usable.columns if c != "_day"],
-        F.col("_step.v").alias("vintage_date"),
-        F.col("_step.prev").alias("previous_vintage"),
-        F.col("_step.next").alias("next_vintage"),
+    cols = [c for c in usable.columns if c != "_day"]
+
+    def reaches(s):
+        return (s["v"] >= F.col("_day")) & (s["a"].isNull() | (F.col("transaction_date") >= s["a"]))
+
+    exploded = usable.join(_vintage_steps(usable), "fund_name").select(
+        *cols, "_steps", F.explode(F.filter("_steps", reaches)).alias("_s")
+    )
+    d, v = F.col("transaction_date"), F.col("vintage_date")
+
+    def covering(s):
+        return s["m"] <= d
+
+    expanded = exploded.select(*cols, "_steps", F.col("_s.v").alias("vintage_date"), F.col("_s.m").alias("cover_from")).select(
+        *cols,
+        "vintage_date",
+        "cover_from",
+        F.array_max(F.transform(F.filter("_steps", lambda s: covering(s) & (s["v"] < v)), lambda s: s["v"])).alias("prev_cover"),
+        F.array_min(F.transform(F.filter("_steps", lambda s: covering(s) & (s["v"] > v)), lambda s: s["v"])).alias("next_cover"),
+        F.array_max(F.transform(F.filter("_steps", covering), lambda s: s["v"])).alias("last_cover"),
     )
     current = current_versions(expanded, ["vintage_date"] + FUND_TXN_KEY)
     is_flow = F.col("transaction_type").isin(*CASHFLOW_TYPES)
-    daily = current.groupBy("fund_name", "vintage_date", "previous_vintage", "next_vintage", "transaction_date").agg(
+    daily = current.groupBy("fund_name", "vintage_date", "transaction_date").agg(
         F.max(F.when(F.col("transaction_type") == "Valuation", F.col("transaction_amount"))).alias("valuation"),
         F.coalesce(F.sum(F.when(is_flow, F.coalesce(F.col("transaction_amount"), F.lit(0)))), F.lit(0)).alias("cashflow"),
+        F.max("cover_from").alias("cover_from"),
+        F.max("prev_cover").alias("prev_cover"),
+        F.max("next_cover").alias("next_cover"),
+        F.max("last_cover").alias("last_cover"),
     )
     rolled = roll_forward(daily, ["fund_name", "vintage_date"], "transaction_date", "valuation", "cashflow")
-    return rolled.select(
+    return rolled.where(F.col("transaction_date") >= F.col("cover_from")).select(
         "fund_name",
         "vintage_date",
-        "previous_vintage",
-        "next_vintage",
         F.col("transaction_date").alias("report_date"),
         "valuation_date",
         (F.col("valuation_amount") + F.col("cashflows_since_valuation")).cast("decimal(18,2)").alias("nav"),
+        "prev_cover",
+        "next_cover",
+        "last_cover",
     )
 
 
 def nav_vintages(views: DataFrame) -> DataFrame:
     """Rows whose NAV appeared, changed or vanished between consecutive views.
 
-    One window per (fund, report date) over the vintages where the row
-    exists: a row is new when it was absent from the fund's previous view,
-    changed when its NAV differs from that view, and vanished at the fund's
-    next vintage when it is absent there.  Vintages on which a fund got no
-    lines cannot change its view and produce nothing.
+    One window per (fund, report date) over the recomputed parts that hold
+    the date: a row is new when the previous part covering its date did not
+    hold it, changed when its NAV differs from that part's, and vanished at
+    the next covering part when that part does not hold it.  Vintages whose
+    part does not reach a date leave it unchanged and produce nothing.
     """
     w = Window.partitionBy("fund_name", "report_date").orderBy("vintage_date")
     seen = views.select(
         "fund_name",
         "report_date",
         "vintage_date",
-        "previous_vintage",
-        "next_vintage",
+        "prev_cover",
+        "next_cover",
         "nav",
         F.lag("vintage_date").over(w).alias("_lag_v"),
         F.lag("nav").over(w).alias("_lag_nav"),
         F.lead("vintage_date").over(w).alias("_lead_v"),
     )
-    continued = F.col("_lag_v").isNotNull() & (F.col("_lag_v") == F.col("previous_vintage"))
     no_nav = F.lit(None).cast("decimal(18,2)")
 
     def change(day, now, before):
         return F.struct(day.alias("vintage_date"), now.alias("nav"), before.alias("previous_nav"))
 
+    continued = F.col("_lag_v").isNotNull() & (F.col("_lag_v") == F.col("prev_cover"))
     here = F.when(~continued, change(F.col("vintage_date"), F.col("nav"), no_nav)).when(
         F.col("nav") != F.col("_lag_nav"), change(F.col("vintage_date"), F.col("nav"), F.col("_lag_nav"))
     )
     gone = F.when(
-        F.col("next_vintage").isNotNull() & (F.col("_lead_v").isNull() | (F.col("_lead_v") != F.col("next_vintage"))),
-        change(F.col("next_vintage"), no_nav, F.col("nav")),
+        F.col("next_cover").isNotNull() & (F.col("_lead_v").isNull() | (F.col("_lead_v") != F.col("next_cover"))),
+        change(F.col("next_cover"), no_nav, F.col("nav")),
     )
     events = seen.select("fund_name", "report_date", F.explode(F.filter(F.array(here, gone), lambda e: e.isNotNull())).alias("e"))
     return events.select(
@@ -140,16 +184,19 @@ def nav_vintages(views: DataFrame) -> DataFrame:
 def restatement_impact(views: DataFrame) -> DataFrame:
     """Fund NAV rows that moved away from the figure first reported for them.
 
-    One aggregate per (fund, report date): the first view holding the row,
-    and the row in the fund's latest view (the view with no next vintage).
+    One aggregate per (fund, report date): the first part holding the row is
+    its first report; the row is in today's NAV when the last part covering
+    its date holds it.
     """
     per_row = views.groupBy("fund_name", "report_date").agg(
         F.min("vintage_date").alias("first_reported_date"),
         F.min_by("nav", "vintage_date").alias("first_reported_nav"),
         F.max_by("nav", "vintage_date").alias("nav"),
-        F.max_by(F.col("next_vintage").isNull(), "vintage_date").alias("_current"),
+        F.max("vintage_date").alias("_last_seen"),
+        F.max("last_cover").alias("_last_cover"),
     )
-    return per_row.where(F.col("_current") & (F.col("nav") != F.col("first_reported_nav"))).select(
+    current = F.col("_last_seen") == F.col("_last_cover")
+    return per_row.where(current & (F.col("nav") != F.col("first_reported_nav"))).select(
         "fund_name",
         "report_date",
         "first_reported_date",
