@@ -228,6 +228,10 @@ def holding_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.holding_periods(facts.current_valuations(staged_companies(spark, source_dir), facts.VALUATION_INPUT))
 
 
+def commitment_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.commitment_drawdown(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
+
+
 def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 

@@ -279,3 +279,38 @@ def missing_quarter_valuations(current_fund_txns: DataFrame) -> DataFrame:
     w = Window.partitionBy("fund_name").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     both = events.unionByName(probes).withColumn("last_valuation_before", F.max("valuation_date").over(w))
     return both.where("gap").select("fund_name", F.col("d").alias("quarter_end_date"), "last_valuation_before")
+
+
+def commitment_drawdown(current_fund_txns: DataFrame) -> DataFrame:
+    """Commitments and calls to date per fund, on every date with either.
+
+    Current versions only; NULL amounts count as 0.  unfunded_commitment is
+    what the investor may still be called for; drawdown_pct is calls over
+    commitments to date (NULL while nothing is committed).  One running
+    window per fund over at most one row per day.
+    """
+    flows = current_fund_txns.where(
+        F.col("fund_name").isNotNull()
+        & F.col("transaction_date").isNotNull()
+        & F.col("transaction_type").isin("Commitment", "Call")
+    )
+    amount = F.coalesce(F.col("transaction_amount"), F.lit(0))
+    daily = flows.groupBy("fund_name", F.col("transaction_date").alias("report_date")).agg(
+        F.sum(F.when(F.col("transaction_type") == "Commitment", amount).otherwise(0)).alias("committed"),
+        F.sum(F.when(F.col("transaction_type") == "Call", amount).otherwise(0)).alias("called"),
+    )
+    w = Window.partitionBy("fund_name").orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.select(
+        "fund_name",
+        "report_date",
+        F.sum("committed").over(w).cast("decimal(28,2)").alias("commitments_to_date"),
+        F.sum("called").over(w).cast("decimal(28,2)").alias("calls_to_date"),
+    )
+    return running.select(
+        "fund_name",
+        "report_date",
+        "commitments_to_date",
+        "calls_to_date",
+        (F.col("commitments_to_date") - F.col("calls_to_date")).cast("decimal(28,2)").alias("unfunded_commitment"),
+        safe_ratio("calls_to_date", "commitments_to_date").alias("drawdown_pct"),
+    )
