@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, build, dimensions, facts, history, nav, quality, staging, suite
+from lookthrough.plans import analysis, build, dimensions, facts, history, nav, quality, reports, staging, suite
 from lookthrough.sources import Warehouse, read_company_data, read_fund_data, read_manifest
 
 
@@ -123,6 +123,16 @@ def company_nav_implied(spark: SparkSession, source_dir: str, warehouse: Warehou
 # ---------------------------------------------------------------- reports
 
 
+def fund_nav_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund NAV with display columns, straight from loaded lines, sorted."""
+    return reports.fund_nav_report(read_fund_data(spark, source_dir))
+
+
+def implied_nav_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Method 2 look-through with display columns at delivered precision, sorted."""
+    return reports.implied_nav_report(read_fund_data(spark, source_dir), read_company_data(spark, source_dir))
+
+
 def _models(spark: SparkSession, source_dir: str, detail: bool = False):
     """Lazy method 1, method 2 and fund NAV over one shared staging plan."""
     stg_f = staged_funds(spark, source_dir)
