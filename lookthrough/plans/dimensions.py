@@ -93,17 +93,15 @@ def calendar_attributes(day: str = "calendar_date") -> list:
 def date_spine(dates: DataFrame, column: str) -> DataFrame:
     """Every day from 1 January of the earliest year to 31 December of the latest.
 
-    The bounds are one global partial aggregate; the days are generated from
-    that single row, so no data passes through the Spark driver.
+    The bounds are one global partial aggregate, so no data passes through
+    the Spark driver.  Years are generated first and spread over tasks, then
+    each task expands its years into days, so a long span is not produced by
+    a single task.
     """
-    bounds = dates.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    return bounds.select(
-        F.explode(
-            F.sequence(
-                F.make_date(F.year("lo"), F.lit(1), F.lit(1)),
-                F.make_date(F.year("hi"), F.lit(12), F.lit(31)),
-            )
-        ).alias("calendar_date")
+    bounds = dates.agg(F.year(F.min(column)).alias("lo"), F.year(F.max(column)).alias("hi"))
+    years = bounds.select(F.explode(F.sequence("lo", "hi")).alias("y")).repartition("y")
+    return years.select(
+        F.explode(F.sequence(F.make_date("y", F.lit(1), F.lit(1)), F.make_date("y", F.lit(12), F.lit(31)))).alias("calendar_date")
     )
 
 

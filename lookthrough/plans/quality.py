@@ -107,12 +107,14 @@ def check_one_name_per_id(stg_companies: DataFrame) -> DataFrame:
 
 def check_equal_rowcount(raw_funds: DataFrame, raw_companies: DataFrame, stg_funds: DataFrame, stg_companies: DataFrame) -> DataFrame:
     """Distinct loaded lines against staged rows, per dataset."""
-    def counts(raw: DataFrame, stg: DataFrame, name: str) -> DataFrame:
-        r = raw.select(*LINE_KEY).distinct().agg(F.count(F.lit(1)).alias("raw_rows"))
-        s = stg.agg(F.count(F.lit(1)).alias("staged_rows"))
-        return r.crossJoin(s).select(F.lit(name).alias("dataset"), "raw_rows", "staged_rows")
+    def count(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("dataset"), column)
 
-    both = counts(raw_funds, stg_funds, "fund_data").unionByName(counts(raw_companies, stg_companies, "company_data"))
+    raw = count(raw_funds.select(*LINE_KEY).distinct(), "fund_data", "raw_rows").unionByName(
+        count(raw_companies.select(*LINE_KEY).distinct(), "company_data", "raw_rows")
+    )
+    staged = count(stg_funds, "fund_data", "staged_rows").unionByName(count(stg_companies, "company_data", "staged_rows"))
+    both = raw.join(staged, "dataset")
     return both.withColumn("equal", F.col("raw_rows") == F.col("staged_rows"))
 
 
