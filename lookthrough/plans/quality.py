@@ -262,7 +262,7 @@ def late_corrections(fund_lines: DataFrame, company_lines: DataFrame, threshold_
     return (
         usable.select(
             "dataset",
-            F.element_at(F.split("source_file", "/"), 2).alias("feed"),
+            F.try_element_at(F.split("source_file", "/"), F.lit(2)).alias("feed"),
             (F.col("transaction_index") > 1).alias("is_restatement"),
             lag.alias("lag_days"),
         )
