@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.functions import date_key, safe_ratio, scaled_ratio, surrogate_key
@@ -127,15 +127,15 @@ def company_nav_implied(current_vals: DataFrame, nav: DataFrame) -> DataFrame:
     Each current valuation whose fund and date exactly match a fund NAV row
     gets ``nav * value / total``, the total being all current valuations of
     that fund and date (Other Assets included).  Per fund and date the
-    allocations add up to the fund NAV.  All valuations of a fund-date join
-    the same NAV row or none, so the total is a window over the joined rows:
-    one pass, no aggregate joined back.
+    allocations add up to the fund NAV.  Totals are a partial aggregate per
+    fund-date joined back on (fund, date) rather than a window: one fund may
+    hold a large share of all rows, and a join partition of a hot fund-date
+    can be split by adaptive execution where a window partition cannot.
     """
-    fund_date = Window.partitionBy("fund_name", "transaction_date")
+    keys = ["fund_name", "transaction_date"]
     navs = nav.select("fund_name", F.col("report_date").alias("transaction_date"), F.col("nav").alias("fund_nav"))
-    rows = current_vals.join(navs, ["fund_name", "transaction_date"]).withColumn(
-        "total_company_valuation", F.sum("transaction_amount").over(fund_date)
-    )
+    totals = current_vals.groupBy(*keys).agg(F.sum("transaction_amount").alias("total_company_valuation")).join(navs, keys)
+    rows = current_vals.join(totals, keys)
     total = F.col("total_company_valuation")
     return rows.select(
         surrogate_key("fund_name", "company_id", "transaction_date").alias("company_nav_key"),

@@ -7,7 +7,7 @@ display names and rows come sorted for reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.functions import safe_ratio, scaled_ratio
@@ -60,9 +60,9 @@ def implied_nav_report(fund_lines: DataFrame, company_lines: DataFrame) -> DataF
     )
     vals = _current(usable, COMPANY_TXN_KEY, ["company_name", "transaction_amount"])
     navs = nav.select("fund_name", F.col("report_date").alias("transaction_date"), F.col("nav").alias("fund_nav"))
-    rows = vals.join(navs, ["fund_name", "transaction_date"]).withColumn(
-        "total", F.sum("transaction_amount").over(Window.partitionBy("fund_name", "transaction_date"))
-    )
+    keys = ["fund_name", "transaction_date"]
+    totals = vals.groupBy(*keys).agg(F.sum("transaction_amount").alias("total")).join(navs, keys)
+    rows = vals.join(totals, keys)
     out = rows.select(
         "fund_name",
         "company_name",
