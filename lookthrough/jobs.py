@@ -19,10 +19,12 @@ from lookthrough.sources import Warehouse, read_company_data, read_fund_data, re
 
 
 def staged_funds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged fund lines (lazy): each loaded line once, typed and cleaned."""
     return staging.stage_funds(read_fund_data(spark, source_dir))
 
 
 def staged_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged company lines (lazy): each loaded line once, typed and cleaned."""
     return staging.stage_companies(read_company_data(spark, source_dir))
 
 
@@ -48,14 +50,17 @@ def stage_companies(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 
 def fund_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fund dimension, written to the presentation layer."""
     return _store(spark, dimensions.fund_dimension(staged_funds(spark, source_dir)), "presentation", "dim_fund", warehouse)
 
 
 def company_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Company dimension, written to the presentation layer."""
     return _store(spark, dimensions.company_dimension(staged_companies(spark, source_dir)), "presentation", "dim_company", warehouse)
 
 
 def date_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Day-grain calendar over both extracts, written to the presentation layer."""
     dim = dimensions.date_dimension(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
     return _store(spark, dim, "presentation", "dim_date", warehouse)
 
@@ -64,19 +69,23 @@ def date_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 
 def fund_transactions(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fund transaction fact with current-version flags and measures, written to the presentation layer."""
     return _store(spark, facts.fund_transactions(staged_funds(spark, source_dir)), "presentation", "fct_fund_transaction", warehouse)
 
 
 def company_valuations(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Company valuation fact with current-version flags, written to the presentation layer."""
     fact = facts.company_valuations(staged_companies(spark, source_dir))
     return _store(spark, fact, "presentation", "fct_company_valuations", warehouse)
 
 
 def current_fund_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The winning restatement of each fund transaction key."""
     return facts.current_fund_transactions(staged_funds(spark, source_dir))
 
 
 def current_company_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The winning restatement of each company valuation key."""
     return facts.current_company_valuations(staged_companies(spark, source_dir))
 
 
@@ -89,10 +98,12 @@ def fund_nav_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fund_nav(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fund NAV, written to the presentation layer."""
     return _store(spark, fund_nav_model(spark, source_dir), "presentation", "fct_fund_nav", warehouse)
 
 
 def company_nav_by_commitment_model(spark: SparkSession, source_dir: str, extra_columns=()) -> DataFrame:
+    """Method 1 look-through (lazy); ``extra_columns`` carries staged company attributes along."""
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
     return nav.company_nav_by_commitment(
@@ -104,10 +115,12 @@ def company_nav_by_commitment_model(spark: SparkSession, source_dir: str, extra_
 
 
 def company_nav_by_commitment(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Method 1 look-through, written to the presentation layer."""
     return _store(spark, company_nav_by_commitment_model(spark, source_dir), "presentation", "fct_company_nav", warehouse)
 
 
 def company_nav_implied_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Method 2 look-through (lazy)."""
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
     return nav.company_nav_implied(
@@ -117,6 +130,7 @@ def company_nav_implied_model(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def company_nav_implied(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Method 2 look-through, written to the presentation layer."""
     return _store(spark, company_nav_implied_model(spark, source_dir), "presentation", "fct_company_nav_implied", warehouse)
 
 
@@ -147,16 +161,19 @@ def _models(spark: SparkSession, source_dir: str, detail: bool = False):
 
 
 def method_comparison(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    """Both look-through methods aligned, with gap and verdict, exceptions first."""
     m1, m2, _ = _models(spark, source_dir)
     return analysis.method_comparison(m1, m2, tolerance)
 
 
 def comparison_summary(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    """Rows and fund-dates per comparison verdict and per method."""
     m1, m2, _ = _models(spark, source_dir)
     return analysis.comparison_summary(analysis.method_comparison(m1, m2, tolerance), m1, m2)
 
 
 def reconcile_nav_model(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    """Method 1 totals against fund NAV per fund and date (lazy)."""
     m1, _, fn = _models(spark, source_dir)
     return analysis.reconcile_nav(m1, fn, tolerance)
 
@@ -180,10 +197,12 @@ def reconcile_nav(
 
 
 def residual_trend(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    """Each fund's reconciliation residual next to its previous one."""
     return analysis.residual_trend(reconcile_nav_model(spark, source_dir, tolerance))
 
 
 def quarter_end_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total fund NAV across funds reporting on each quarter end."""
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
     fn = nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT))
@@ -191,34 +210,41 @@ def quarter_end_nav(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def company_exposure(spark: SparkSession, source_dir: str, include_plug: bool = True) -> DataFrame:
+    """Look-through exposure per company and date across funds."""
     m1, _, _ = _models(spark, source_dir)
     return analysis.company_exposure(m1, include_plug)
 
 
 def sector_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Look-through exposure per date and company industry."""
     m1, _, _ = _models(spark, source_dir, detail=True)
     return analysis.attribute_exposure(m1, ["sector"])
 
 
 def geography_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Look-through exposure per date, company country and region."""
     m1, _, _ = _models(spark, source_dir, detail=True)
     return analysis.attribute_exposure(m1, ["country", "region"])
 
 
 def top_exposures(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k largest company exposures per date, plug excluded."""
     m1, _, _ = _models(spark, source_dir)
     return analysis.top_exposures(analysis.company_exposure(m1, include_plug=False), k)
 
 
 def quarterly_cashflows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls, distributions and net cashflow per fund and quarter."""
     return analysis.quarterly_cashflows(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
 def other_assets_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each fund-date's portfolio in the Other Assets line."""
     return analysis.other_assets_share(facts.current_valuations(staged_companies(spark, source_dir), facts.VALUATION_INPUT))
 
 
 def pre_commitment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valuations dated before the fund's first commitment."""
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
     cur_f = facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT)
@@ -228,6 +254,7 @@ def pre_commitment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shifted_year_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund valuation dates whose company rows seem dated a year early."""
     stg_f = staged_funds(spark, source_dir)
     stg_c = staged_companies(spark, source_dir)
     fn = nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT))
@@ -235,14 +262,17 @@ def shifted_year_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holding_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holding span, quarters valued and latest value per fund and company."""
     return analysis.holding_periods(facts.current_valuations(staged_companies(spark, source_dir), facts.VALUATION_INPUT))
 
 
 def commitment_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commitments and calls to date per fund, with unfunded commitment."""
     return analysis.commitment_drawdown(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
 def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarter ends inside a fund's valuation span without a valuation."""
     return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
@@ -250,10 +280,12 @@ def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows with a NULL required column."""
     return quality.check_not_null(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund names and company ids repeated in their dimensions."""
     return quality.check_unique(
         dimensions.fund_dimension(staged_funds(spark, source_dir)),
         dimensions.company_dimension(staged_companies(spark, source_dir)),
@@ -261,25 +293,30 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated transaction grains (version ties) in both facts."""
     return quality.check_unique_combination(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the closed lists of types and strategies."""
     stg_f = staged_funds(spark, source_dir)
     return quality.check_accepted_values(stg_f, staged_companies(spark, source_dir), dimensions.fund_dimension(stg_f))
 
 
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company valuation fund names unknown to the fund extract."""
     return quality.check_relationship(
         staged_companies(spark, source_dir), dimensions.fund_dimension(staged_funds(spark, source_dir))
     )
 
 
 def check_date_range(spark: SparkSession, source_dir: str, today=None) -> DataFrame:
+    """Staged rows dated NULL, before 1990 or after tomorrow."""
     return quality.check_date_range(staged_funds(spark, source_dir), staged_companies(spark, source_dir), today)
 
 
 def check_one_name_per_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company ids reported under more than one name."""
     return quality.check_one_name_per_id(staged_companies(spark, source_dir))
 
 
@@ -294,10 +331,12 @@ def check_equal_rowcount(spark: SparkSession, source_dir: str, warehouse: Wareho
 
 
 def check_business_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund rows breaking sign conventions or with a zero fund size."""
     return quality.check_business_rules(staged_funds(spark, source_dir))
 
 
 def version_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restatement versions that skip numbers."""
     return quality.version_jumps(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
 
 
@@ -319,6 +358,7 @@ def validate_company_extract(spark: SparkSession, source_dir: str, today=None, w
 
 
 def manifest_rowcount_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files whose loaded line count differs from the manifest."""
     return quality.manifest_rowcount_check(
         read_manifest(spark, source_dir),
         read_fund_data(spark, source_dir, dedupe=False),
@@ -327,6 +367,7 @@ def manifest_rowcount_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files delivered more than once."""
     return quality.duplicate_deliveries(
         read_fund_data(spark, source_dir, dedupe=False), read_company_data(spark, source_dir, dedupe=False)
     )
@@ -341,6 +382,7 @@ def check_freshness(spark: SparkSession, source_dir: str, now=None, max_age_days
 
 
 def late_corrections(spark: SparkSession, source_dir: str, threshold_days: int = 90) -> DataFrame:
+    """Arrival lag of lines and restatements per dataset and feed."""
     return quality.late_corrections(read_fund_data(spark, source_dir), read_company_data(spark, source_dir), threshold_days)
 
 
@@ -381,18 +423,22 @@ def nav_vintages(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
 
 
 def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund NAV rows that moved from the figure first reported."""
     return history.restatement_impact(history.fund_nav_vintage_views(staged_funds(spark, source_dir)))
 
 
 def restatement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every superseded version next to its replacement."""
     return history.restatement_audit(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
 
 
 def fund_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Validity ranges of fund attributes, written to the history layer."""
     return _store(spark, history.fund_scd2_history(staged_funds(spark, source_dir)), "history", "fund_scd2", warehouse)
 
 
 def company_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Validity ranges of company attributes, written to the history layer."""
     return _store(spark, history.company_scd2_history(staged_companies(spark, source_dir)), "history", "company_scd2", warehouse)
 
 
