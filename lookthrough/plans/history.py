@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookthrough.functions import date_key, surrogate_key, utc_date
-from lookthrough.functions.dates import end_of_utc_day
+from lookthrough.functions import utc_date
 from lookthrough.operators import current_versions, roll_forward
 from lookthrough.plans.facts import COMPANY_TXN_KEY, FUND_TXN_KEY
 from lookthrough.plans.nav import CASHFLOW_TYPES, NAV_TYPES

@@ -5,7 +5,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lookthrough.operators import cumulative_as_of, current_versions, flag_current_version
 from lookthrough.plans import analysis, dimensions, facts, nav, quality, staging
