@@ -96,20 +96,24 @@ def merge(
     the Spark driver to prune the partitions that are read and rewritten.
     """
     target = spark.read.parquet(fact_path)
-    new = _fact_rows(loaded_lines(batch_lines), buckets)
-    candidates = [r["fund_bucket"] for r in new.select("fund_bucket").distinct().collect()]
-    if not candidates:
-        return []
-    present = target.where(F.col("fund_bucket").isin(candidates)).select(*LINE_KEY)
-    fresh = new.join(present, LINE_KEY, "left_anti")
-    touched = sorted(r["fund_bucket"] for r in fresh.select("fund_bucket").distinct().collect())
-    if not touched:
-        return []
-    affected = target.where(F.col("fund_bucket").isin(touched)).select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
-    updated = _reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")))
-    # The target cannot be overwritten while it is being read: stage the new buckets first.
-    staged_path = f"{scratch_dir.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    _write_buckets(updated, staged_path)
+    # The batch's rows feed three steps; keep them cached (recomputed if an executor is lost).
+    new = _fact_rows(loaded_lines(batch_lines), buckets).persist()
+    try:
+        candidates = [r["fund_bucket"] for r in new.select("fund_bucket").distinct().collect()]
+        if not candidates:
+            return []
+        present = target.where(F.col("fund_bucket").isin(candidates)).select(*LINE_KEY)
+        fresh = new.join(present, LINE_KEY, "left_anti")
+        touched = sorted(r["fund_bucket"] for r in fresh.select("fund_bucket").distinct().collect())
+        if not touched:
+            return []
+        affected = target.where(F.col("fund_bucket").isin(touched)).select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
+        updated = _reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")))
+        # The target cannot be overwritten while it is being read: stage the new buckets first.
+        staged_path = f"{scratch_dir.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+        _write_buckets(updated, staged_path)
+    finally:
+        new.unpersist()
     staged = spark.read.parquet(staged_path)
     _write_buckets(staged, fact_path)
     _write_buckets(_nav_rows(staged, buckets), nav_path)

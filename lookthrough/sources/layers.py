@@ -27,12 +27,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD/DataFrame checkpoints at the shared root when not yet set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Locations of the layers of one build."""
