@@ -1,17 +1,20 @@
 """Incremental upsert of newly loaded fund lines into the transaction fact.
 
-The stored fact is partitioned by ``fund_bucket``, a hash of the fund name.
-A transaction key (fund, type, date) lives inside one bucket, so a batch
-only rewrites the buckets of the funds it touches: their rows and the new
-lines are re-flagged together, and the fund NAV rows of those buckets are
-rebuilt.  Lines already present (a replayed file, or the same batch merged
-twice) are skipped by their (source_file, line_no) key, so merging is
-idempotent and the final table does not depend on how lines were batched.
+The stored fact is partitioned by ``fund_bucket``, a hash of the fund name,
+under numbered versions (``version=N/fund_bucket=K``).  A transaction key
+(fund, type, date) lives inside one bucket, so a batch only rewrites the
+buckets of the funds it touches: their rows and the new lines are re-flagged
+together and written as the next version of those buckets, and the fund NAV
+rows of those buckets are rebuilt the same way.  Nothing is overwritten or
+deleted: readers take each bucket's latest version.  Lines already present
+(a replayed file, or the same batch merged twice) are skipped by their
+(source_file, line_no) key, so merging is idempotent and the final table
+does not depend on how lines were batched.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,25 +64,73 @@ def _reflag(rows: DataFrame) -> DataFrame:
     return flagged.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite only the buckets present in ``df``, one task (and file) per bucket."""
-    (
-        df.repartition("fund_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fund_bucket")
-        .parquet(path)
+def _write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write the buckets present in ``df`` as a new version, one file per bucket."""
+    df.repartition("fund_bucket").write.mode("errorifexists").partitionBy("fund_bucket").parquet(
+        f"{path.rstrip('/')}/version={version}"
     )
 
 
+_PARTITION = re.compile(r"/version=(\d+)/fund_bucket=(-?\d+)/")
+
+
+def _latest_versions(df: DataFrame) -> dict[int, int]:
+    """Latest version of each bucket, from the file listing (no data is read)."""
+    latest: dict[int, int] = {}
+    for name in df.inputFiles():
+        m = _PARTITION.search(name)
+        if m:
+            version, bucket = int(m.group(1)), int(m.group(2))
+            latest[bucket] = max(latest.get(bucket, -1), version)
+    return latest
+
+
+def _touched_path(path: str) -> str:
+    # Folders starting with "_" are skipped when Spark lists the table itself.
+    return f"{path.rstrip('/')}/_touched"
+
+
+def _write_touched(spark: SparkSession, path: str, version: int, buckets: list[int]) -> None:
+    """Record which buckets a version rewrote, even those left with no rows."""
+    rows = spark.createDataFrame([(int(b),) for b in buckets], "fund_bucket int")
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{_touched_path(path)}/version={version}")
+
+
+def _latest_touched(spark: SparkSession, path: str) -> dict[int, int]:
+    """Latest version of each bucket from the touched lists: at most one row
+    per bucket and version, so it is read on the Spark driver."""
+    latest = spark.read.parquet(_touched_path(path)).groupBy("fund_bucket").agg(F.max("version").alias("v"))
+    return {r["fund_bucket"]: r["v"] for r in latest.collect()}
+
+
+def current(spark: SparkSession, path: str, tracked: bool = False) -> DataFrame:
+    """Rows of each bucket's latest version.
+
+    ``tracked`` tables record the buckets each version rewrote, so a bucket
+    left empty by its latest version reads as empty.  The filter names only
+    partition columns, so Spark prunes the older versions' files before
+    reading anything.
+    """
+    df = spark.read.parquet(path)
+    latest = _latest_touched(spark, path) if tracked else _latest_versions(df)
+    keys = [f"{b}:{v}" for b, v in latest.items()]
+    part = F.concat_ws(":", F.col("fund_bucket").cast("string"), F.col("version").cast("string"))
+    return df.where(part.isin(keys)).drop("version")
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    return max(_latest_versions(spark.read.parquet(path)).values(), default=-1) + 1
+
+
 def _nav_rows(fact_rows: DataFrame, buckets: int) -> DataFrame:
     return nav.fund_nav_from_fact(fact_rows).withColumn("fund_bucket", fund_bucket(buckets))
 
 
 def create(spark: SparkSession, raw_lines: DataFrame, fact_path: str, nav_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build the fact and its fund NAV from scratch."""
-    _write_buckets(_reflag(_fact_rows(loaded_lines(raw_lines), buckets)), fact_path)
-    _write_buckets(_nav_rows(spark.read.parquet(fact_path), buckets), nav_path)
+    """Build the fact and its fund NAV from scratch, as version 0."""
+    _write_version(_reflag(_fact_rows(loaded_lines(raw_lines), buckets)), fact_path, 0)
+    _write_version(_nav_rows(current(spark, fact_path), buckets), nav_path, 0)
+    _write_touched(spark, nav_path, 0, list(range(buckets)))
 
 
 def merge(
@@ -87,7 +138,6 @@ def merge(
     batch_lines: DataFrame,
     fact_path: str,
     nav_path: str,
-    scratch_dir: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> list[int]:
     """Upsert a batch of raw fund lines; returns the buckets rewritten.
@@ -95,8 +145,8 @@ def merge(
     The list of touched buckets is at most ``buckets`` integers; it is read on
     the Spark driver to prune the partitions that are read and rewritten.
     """
-    target = spark.read.parquet(fact_path)
-    # The batch's rows feed three steps; keep them cached (recomputed if an executor is lost).
+    target = current(spark, fact_path)
+    # The batch's rows feed several steps; keep them cached (recomputed if an executor is lost).
     new = _fact_rows(loaded_lines(batch_lines), buckets).persist()
     try:
         candidates = [r["fund_bucket"] for r in new.select("fund_bucket").distinct().collect()]
@@ -107,19 +157,22 @@ def merge(
         touched = sorted(r["fund_bucket"] for r in fresh.select("fund_bucket").distinct().collect())
         if not touched:
             return []
+        version = _next_version(spark, fact_path)
         affected = target.where(F.col("fund_bucket").isin(touched)).select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
-        updated = _reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")))
-        # The target cannot be overwritten while it is being read: stage the new buckets first.
-        staged_path = f"{scratch_dir.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-        _write_buckets(updated, staged_path)
+        _write_version(_reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket"))), fact_path, version)
     finally:
         new.unpersist()
-    staged = spark.read.parquet(staged_path)
-    _write_buckets(staged, fact_path)
-    _write_buckets(_nav_rows(staged, buckets), nav_path)
+    rewritten = current(spark, fact_path).where(F.col("fund_bucket").isin(touched))
+    _write_version(_nav_rows(rewritten, buckets), nav_path, version)
+    _write_touched(spark, nav_path, version, touched)
     return touched
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fund transaction fact in its published columns."""
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return current(spark, fact_path).select(*FACT_COLUMNS)
+
+
+def read_nav(spark: SparkSession, nav_path: str) -> DataFrame:
+    """The fund NAV kept alongside the fact."""
+    return current(spark, nav_path, tracked=True).drop("fund_bucket")
