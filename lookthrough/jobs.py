@@ -412,12 +412,7 @@ def nav_vintages(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     wh = warehouse or Warehouse.for_run(spark, "nav_vintages")
     changes = history.nav_vintages(history.fund_nav_vintage_views(staged_funds(spark, source_dir)))
     path = wh.path("history", "fund_nav_vintages")
-    (
-        changes.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("vintage_date")
-        .parquet(path)
-    )
+    changes.write.mode("append").partitionBy("vintage_date").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("vintage_date", "fund_name", "report_date", "nav", "previous_nav")
 

@@ -43,9 +43,13 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def write(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> str:
-        """Rebuild a table in its layer (overwrite) and return its path."""
+        """Write a table to its layer and return its path.
+
+        A build writes each table once into its own run folder, so an existing
+        table is an error rather than something to replace.
+        """
         path = self.path(layer, table)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
