@@ -11,6 +11,13 @@ from lookthrough.streaming.ingest import landing_stream
 from lookthrough.streaming.store import BatchTable, run_persisted
 
 FILE_KEY = ["dataset", "source_file"]
+# The line ledger is split by a hash bucket of the file name: copies of a line
+# share their file, so a batch reads only the ledger buckets of its files.
+LEDGER_BUCKETS = 64
+
+
+def file_bucket():
+    return F.pmod(F.xxhash64("source_file"), F.lit(LEDGER_BUCKETS)).cast("int")
 SCORE_COLUMNS = ["dataset", "source_file", "extracted_at", "rows", "null_required", "bad_type", "bad_date"]
 
 
@@ -59,13 +66,18 @@ def run_quality_stream(spark: SparkSession, landing_dir: str, state_dir: str, ch
         run_persisted(batch, lambda rows: score_batch(rows, batch_id))
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["dataset"] + LINE_KEY)
+        lines = batch.dropDuplicates(["dataset"] + LINE_KEY).withColumn("file_bucket", file_bucket())
+        buckets = [r["file_bucket"] for r in lines.select("file_bucket").distinct().collect()]
         earlier = ledger.read(spark, before=batch_id)
-        if earlier is not None:
-            lines = lines.join(earlier.select("dataset", *LINE_KEY), ["dataset"] + LINE_KEY, "left_anti")
-        ledger.write(lines, batch_id)
-        touched = ledger.read(spark).where(F.col("batch_id") == batch_id).select(*FILE_KEY).distinct()
-        current = ledger.read(spark, upto=batch_id).join(touched, FILE_KEY, "left_semi")
+        if earlier is not None and buckets:
+            seen = earlier.where(F.col("file_bucket").isin(buckets)).select("dataset", *LINE_KEY)
+            lines = lines.join(seen, ["dataset"] + LINE_KEY, "left_anti")
+        ledger.write(lines.repartition("file_bucket"), batch_id, partition_by=["file_bucket"])
+        stored = ledger.read(spark)
+        if stored is None or not buckets:
+            return
+        touched = stored.where(F.col("batch_id") == batch_id).select(*FILE_KEY).distinct()
+        current = stored.where((F.col("batch_id") <= batch_id) & F.col("file_bucket").isin(buckets)).join(touched, FILE_KEY, "left_semi")
         scores.write(score_files(current), batch_id)
 
     query = (
