@@ -27,14 +27,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def loaded_lines(df: DataFrame) -> DataFrame:
     """Each delivered line once: replayed copies collapse.
 
-    Copies are identical, so which one survives does not matter.  The lines
-    are hash-partitioned by their key first and de-duplicated after the
-    shuffle, in parallel: copies come from whole replayed files, so they are
-    spread over as many keys as the file has lines and no reducer gets more
-    than one line's copies, while a map-side combine would cost a sort of
-    every row for the few copies it removes.
+    Copies are identical, so which one survives does not matter.  The
+    de-duplication combines on the map side before the shuffle, so even a
+    small file replayed a great many times (a few line keys holding a large
+    share of all rows) shrinks to one row per line and task before any
+    shuffle, instead of sending every copy of a line to one task.
     """
-    return df.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+    return df.dropDuplicates(LINE_KEY)
 
 
 def read_fund_data(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:
