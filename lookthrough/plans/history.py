@@ -209,7 +209,8 @@ def restatement_impact(views: DataFrame) -> DataFrame:
 
 
 def _superseded(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    winners = current_versions(rows, keys).select(
+    ordering = ["transaction_index", "extracted_at", "source_file", "line_no"]
+    winners = current_versions(rows.select(*dict.fromkeys([*keys, *ordering, amount])), keys).select(
         *[F.col(k).alias(f"_w_{k}") for k in keys],
         F.col("source_file").alias("_w_file"),
         F.col("line_no").alias("_w_line"),
