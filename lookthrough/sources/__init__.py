@@ -12,7 +12,7 @@ from lookthrough.sources.landing import (
     read_manifest,
     read_table,
 )
-from lookthrough.sources.layers import Warehouse, work_root
+from lookthrough.sources.layers import Warehouse, publish_view, work_root
 
 __all__ = [
     "COMPANY_DATA_SCHEMA",
@@ -24,5 +24,6 @@ __all__ = [
     "read_manifest",
     "read_table",
     "Warehouse",
+    "publish_view",
     "work_root",
 ]
