@@ -44,25 +44,29 @@ def _vintage_steps(usable: DataFrame) -> DataFrame:
     view at ``v`` for every date from ``a`` on.
     """
     touched = usable.groupBy("fund_name", F.col("_day").alias("v")).agg(F.min("transaction_date").alias("m"))
-    valuations = (
+    valuation_keys = (
         usable.where(F.col("transaction_type") == "Valuation")
         .groupBy("fund_name", F.col("transaction_date").alias("vd"))
         .agg(
             F.min("_day").alias("first_day"),
             F.min(F.when(F.col("transaction_amount").isNull(), F.col("_day"))).alias("null_day"),
         )
+        .groupBy("fund_name")
+        .agg(F.collect_list(F.struct("vd", "first_day", "null_day")).alias("_vals"))
     )
-    anchors = (
-        touched.join(valuations, "fund_name")
-        .where(
-            (F.col("vd") < F.col("m"))
-            & (F.col("first_day") <= F.col("v"))
-            & (F.col("null_day").isNull() | (F.col("null_day") > F.col("v")))
-        )
-        .groupBy("fund_name", "v")
-        .agg(F.max("vd").alias("a"))
+
+    def opens_before_change(k):
+        usable_at_v = (k["first_day"] <= F.col("v")) & (k["null_day"].isNull() | (k["null_day"] > F.col("v")))
+        return (k["vd"] < F.col("m")) & usable_at_v
+
+    # One row per fund on the lookup side; the anchor is evaluated over the
+    # fund's valuation dates inside each vintage row.
+    steps = touched.join(valuation_keys, "fund_name", "left").select(
+        "fund_name",
+        "v",
+        "m",
+        F.array_max(F.transform(F.filter(F.coalesce("_vals", F.array()), opens_before_change), lambda k: k["vd"])).alias("a"),
     )
-    steps = touched.join(anchors, ["fund_name", "v"], "left")
     return steps.groupBy("fund_name").agg(F.array_sort(F.collect_list(F.struct("v", "m", "a"))).alias("_steps"))
 
 
