@@ -47,3 +47,15 @@ def test_fund_nav_shuffles_are_few(spark, sf001):
 def test_as_of_filter_reaches_the_scan(spark, sf001):
     plan = plan_text(jobs.as_known_at(spark, sf001))
     assert "LessThanOrEqual(extracted_at" in plan
+
+
+def test_copies_and_versions_combine_before_the_shuffle(spark, sf001):
+    from lookthrough.plans import facts, staging
+    from lookthrough.sources import read_company_data
+
+    lines = read_company_data(spark, sf001)
+    plan = plan_text(lines)
+    # the partial (map-side) de-duplication sits below the shuffle on the line key
+    assert plan.index("Exchange hashpartitioning(source_file") < plan.rindex("partial_first")
+    current = plan_text(facts.current_valuations(staging.stage_companies(lines), facts.VALUATION_INPUT))
+    assert "partial_max" in current
