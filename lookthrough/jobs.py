@@ -271,6 +271,13 @@ def commitment_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.commitment_drawdown(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
 
 
+def strategy_nav(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund NAV per current fund strategy on each quarter end."""
+    stg_f = staged_funds(spark, source_dir)
+    fn = nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT))
+    return analysis.strategy_nav(fn, history.fund_scd2_history(stg_f))
+
+
 def missing_quarter_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarter ends inside a fund's valuation span without a valuation."""
     return analysis.missing_quarter_valuations(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))

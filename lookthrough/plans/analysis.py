@@ -314,3 +314,19 @@ def commitment_drawdown(current_fund_txns: DataFrame) -> DataFrame:
         (F.col("commitments_to_date") - F.col("calls_to_date")).cast("decimal(28,2)").alias("unfunded_commitment"),
         safe_ratio("calls_to_date", "commitments_to_date").alias("drawdown_pct"),
     )
+
+
+def strategy_nav(nav: DataFrame, fund_history: DataFrame) -> DataFrame:
+    """Fund NAV summed per current fund strategy on each quarter end.
+
+    The strategy is the one in each fund's current attribute version (one
+    row per fund), so a fund that changed strategy counts once, under the
+    latest.  Only funds reporting on the quarter end itself count.
+    """
+    current = fund_history.where("is_current").select("fund_name", "fund_strategy")
+    at_quarter_end = nav.where(F.col("report_date") == quarter_end("report_date"))
+    return (
+        at_quarter_end.join(current, "fund_name", "left")
+        .groupBy("report_date", "fund_strategy")
+        .agg(F.sum("nav").cast("decimal(38,2)").alias("total_nav"), F.count(F.lit(1)).alias("fund_count"))
+    )
