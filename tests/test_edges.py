@@ -195,3 +195,19 @@ def test_check_failures_are_found(spark):
     assert [(r["company_id"], r["name_count"], r["names"]) for r in names] == [(7, 2, ["ACME", "Acme"])]
     orphans = quality.check_relationship(stg_c, dimensions.fund_dimension(stg)).collect()
     assert [(r["fund_name"], r["rows"]) for r in orphans] == [("Nobody", 1)]
+
+
+def test_strategy_nav_uses_each_fund_current_strategy(spark):
+    from lookthrough.plans import history
+
+    later = BASE_TIME + dt.timedelta(days=40)
+    rows = [
+        dict(fund="F1", type="Valuation", date="2021-03-31", amount=100, sector="Venture Capital", line=1),
+        dict(fund="F1", type="Valuation", date="2021-06-30", amount=110, sector="Private Equity", at=later, line=2),
+        dict(fund="F2", type="Valuation", date="2021-03-31", amount=50, sector="Private Equity", line=3),
+        dict(fund="F2", type="Call", date="2021-04-15", amount=5, sector="Private Equity", line=4),
+    ]
+    stg = staging.stage_funds(fund_lines(spark, rows))
+    fn = nav.fund_nav(facts.current_fund_transactions(stg))
+    got = sorted((r["report_date"].isoformat(), r["fund_strategy"], float(r["total_nav"]), r["fund_count"]) for r in analysis.strategy_nav(fn, history.fund_scd2_history(stg)).collect())
+    assert got == [("2021-03-31", "Private Equity", 150.0, 2), ("2021-06-30", "Private Equity", 110.0, 1)]
