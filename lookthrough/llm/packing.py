@@ -9,10 +9,7 @@ lengths, with the reachable fillings held as bits of one integer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +20,8 @@ from lookthrough.llm.tokenizer import pack, worker_tokenizer
 SEQUENCE_TOKENS = 1024
 #: Pieces packed together; each such group wastes less than one sequence.
 GROUP_PIECES = 100_000
+#: Token ids returned at a time.
+PIECE_BYTES = 4 << 20
 
 
 def best_filling(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
@@ -78,22 +77,25 @@ def cut_documents(docs: DataFrame, definition: str, end: int, capacity: int = SE
     it needs more than one.
     """
 
-    @F.pandas_udf("array<binary>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer, last = worker_tokenizer(definition), pack([end])
-        for texts in batches:
-            pieces = []
-            for ids in tokenizer.encode(texts):
+    def cut(batches):
+        tokenizer, last, size = worker_tokenizer(definition), pack([end]), 4 * capacity
+        kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+        for batch in batches:
+            rows, held = [], 0
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(t.as_py() for t in batch.column("text"))):
                 ids += last
-                first = len(ids) % (4 * capacity) or 4 * capacity
-                pieces.append([ids[:first], *(ids[i : i + 4 * capacity] for i in range(first, len(ids), 4 * capacity))])
-            yield pd.Series(pieces, dtype=object)
-
-    parts = docs.select("doc_id", cut("text").alias("parts"))
-    first = (F.octet_length(F.col("parts")[0]) / 4).cast("long")
-    pieces = parts.select("doc_id", first.alias("first"), F.posexplode("parts").alias("piece", "ids"))
-    start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)
-    return pieces.select("doc_id", "piece", start.cast("long").alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
+                stops = range(len(ids) % size or size, len(ids) + 1, size)
+                for piece, stop in enumerate(stops):
+                    start = max(0, stop - size)
+                    rows.append((doc_id, piece, start // 4, (stop - start) // 4, ids[start:stop]))
+                held += len(ids)
+                if held > PIECE_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
+                    rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

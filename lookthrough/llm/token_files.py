@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookthrough.llm.common import fresh_folder, stored
-from lookthrough.llm.tokenizer import token_ids
+from lookthrough.llm.tokenizer import pack, worker_tokenizer
 
 #: Bits of each value by selector; a word holds 60 // bits of them.
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
@@ -160,19 +160,21 @@ def write_token_files(docs: DataFrame, definition: str, end: int) -> DataFrame:
 
     def write(batches):
         number, writer, tokens = TaskContext.get().partitionId(), None, 0
+        tokenizer, last = worker_tokenizer(definition), pack([end])
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            texts = (t.as_py() for t in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
                 if writer is None:
                     path = f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
                     writer = ShardWriter(path)
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                ids = np.frombuffer(ids + last, "<u4")
                 writer.add(doc_id, ids)
                 tokens += len(ids)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pydict({"shard": pa.array([number], pa.int64()), "path": [path], "documents": pa.array([len(writer.ids)], pa.int64()), "tokens": pa.array([tokens], pa.int64())})
 
-    written = ordered.select("doc_id", token_ids(F.col("text"), definition, end).alias("ids")).mapInArrow(write, "shard long, path string, documents long, tokens long")
+    written = ordered.select("doc_id", "text").mapInArrow(write, "shard long, path string, documents long, tokens long")
     return stored(written, "token-shards")
 
 

@@ -14,14 +14,12 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import functions as F
 
 #: A space between two characters that are not white space.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Words that a worker remembers for good, and new ones it keeps on trial until they are met again.
-REMEMBERED = 500_000
-ON_TRIAL = 400_000
+REMEMBERED = 250_000
+ON_TRIAL = 100_000
 #: Texts split at a time, and new words encoded in one call.
 TEXTS, TOGETHER = 200, 256
 
@@ -128,15 +126,3 @@ def read_definition(tokenizer_file: str) -> str:
     with open(tokenizer_file, encoding="utf-8") as f:
         return f.read()
 
-
-def token_ids(text, definition: str, end: int | None = None):
-    """Column: ids of a text as little-endian unsigned 32-bit integers, with id ``end`` after them."""
-    last = b"" if end is None else pack([end])
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = worker_tokenizer(definition)
-        for texts in batches:
-            yield pd.Series([ids + last for ids in tokenizer.encode(texts)], dtype=object)
-
-    return encode(text)
