@@ -18,14 +18,19 @@ from lookthrough.sources import Warehouse, read_company_data, read_fund_data, re
 # ---------------------------------------------------------------- inputs
 
 
-def staged_funds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged fund lines (lazy): each loaded line once, typed and cleaned."""
-    return staging.stage_funds(read_fund_data(spark, source_dir))
+def staged_funds(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:
+    """Staged fund lines (lazy), typed and cleaned.
+
+    Each loaded line comes once.  Jobs that pick one version of each key or
+    only take bounds get the same result from replayed copies, and save a
+    shuffle without ``dedupe``.
+    """
+    return staging.stage_funds(read_fund_data(spark, source_dir, dedupe))
 
 
-def staged_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged company lines (lazy): each loaded line once, typed and cleaned."""
-    return staging.stage_companies(read_company_data(spark, source_dir))
+def staged_companies(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:
+    """Staged company lines (lazy), typed and cleaned; ``dedupe`` as in ``staged_funds``."""
+    return staging.stage_companies(read_company_data(spark, source_dir, dedupe))
 
 
 def _store(spark: SparkSession, df: DataFrame, layer: str, table: str, warehouse: Warehouse | None) -> DataFrame:
@@ -61,7 +66,7 @@ def company_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse
 
 def date_dimension(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Day-grain calendar over both extracts, written to the presentation layer."""
-    dim = dimensions.date_dimension(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+    dim = dimensions.date_dimension(staged_funds(spark, source_dir, dedupe=False), staged_companies(spark, source_dir, dedupe=False))
     return _store(spark, dim, "presentation", "dim_date", warehouse)
 
 
@@ -81,12 +86,12 @@ def company_valuations(spark: SparkSession, source_dir: str, warehouse: Warehous
 
 def current_fund_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning restatement of each fund transaction key."""
-    return facts.current_fund_transactions(staged_funds(spark, source_dir))
+    return facts.current_fund_transactions(staged_funds(spark, source_dir, dedupe=False))
 
 
 def current_company_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning restatement of each company valuation key."""
-    return facts.current_company_valuations(staged_companies(spark, source_dir))
+    return facts.current_company_valuations(staged_companies(spark, source_dir, dedupe=False))
 
 
 # ---------------------------------------------------------------- NAV
@@ -94,7 +99,7 @@ def current_company_valuations(spark: SparkSession, source_dir: str) -> DataFram
 
 def fund_nav_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fund NAV from the current fund transactions (lazy)."""
-    return nav.fund_nav(facts.current_fund_transactions(staged_funds(spark, source_dir), facts.FUND_NAV_INPUT))
+    return nav.fund_nav(facts.current_fund_transactions(staged_funds(spark, source_dir, dedupe=False), facts.FUND_NAV_INPUT))
 
 
 def fund_nav(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -104,8 +109,8 @@ def fund_nav(spark: SparkSession, source_dir: str, warehouse: Warehouse | None =
 
 def company_nav_by_commitment_model(spark: SparkSession, source_dir: str, extra_columns=()) -> DataFrame:
     """Method 1 look-through (lazy); ``extra_columns`` carries staged company attributes along."""
-    stg_f = staged_funds(spark, source_dir)
-    stg_c = staged_companies(spark, source_dir)
+    stg_f = staged_funds(spark, source_dir, dedupe=False)
+    stg_c = staged_companies(spark, source_dir, dedupe=False)
     return nav.company_nav_by_commitment(
         facts.current_valuations(stg_c, facts.VALUATION_INPUT + tuple(extra_columns)),
         facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT),
@@ -121,8 +126,8 @@ def company_nav_by_commitment(spark: SparkSession, source_dir: str, warehouse: W
 
 def company_nav_implied_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Method 2 look-through (lazy)."""
-    stg_f = staged_funds(spark, source_dir)
-    stg_c = staged_companies(spark, source_dir)
+    stg_f = staged_funds(spark, source_dir, dedupe=False)
+    stg_c = staged_companies(spark, source_dir, dedupe=False)
     return nav.company_nav_implied(
         facts.current_valuations(stg_c, facts.VALUATION_INPUT),
         nav.fund_nav(facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT)),
@@ -139,18 +144,18 @@ def company_nav_implied(spark: SparkSession, source_dir: str, warehouse: Warehou
 
 def fund_nav_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fund NAV with display columns, straight from loaded lines, sorted."""
-    return reports.fund_nav_report(read_fund_data(spark, source_dir))
+    return reports.fund_nav_report(read_fund_data(spark, source_dir, dedupe=False))
 
 
 def implied_nav_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Method 2 look-through with display columns at delivered precision, sorted."""
-    return reports.implied_nav_report(read_fund_data(spark, source_dir), read_company_data(spark, source_dir))
+    return reports.implied_nav_report(read_fund_data(spark, source_dir, dedupe=False), read_company_data(spark, source_dir, dedupe=False))
 
 
 def _models(spark: SparkSession, source_dir: str, detail: bool = False):
     """Lazy method 1, method 2 and fund NAV over one shared staging plan."""
-    stg_f = staged_funds(spark, source_dir)
-    stg_c = staged_companies(spark, source_dir)
+    stg_f = staged_funds(spark, source_dir, dedupe=False)
+    stg_c = staged_companies(spark, source_dir, dedupe=False)
     cur_f = facts.current_fund_transactions(stg_f, facts.FUND_NAV_INPUT)
     extra = facts.VALUATION_DETAIL if detail else ()
     cur_v = facts.current_valuations(stg_c, facts.VALUATION_INPUT + extra)
@@ -188,7 +193,7 @@ def reconcile_nav(
     run time so that breaks can be trended across runs."""
     from pyspark.sql import functions as F
 
-    wh = warehouse or Warehouse.for_run(spark, "reconcile_nav")
+    wh = warehouse or Warehouse.for_history(spark, source_dir)
     recon = reconcile_nav_model(spark, source_dir, tolerance)
     wh.append(recon.withColumn("run_at", F.current_timestamp()), "history", "nav_reconciliation")
     runs = wh.read(spark, "history", "nav_reconciliation")
@@ -402,26 +407,32 @@ DEFAULT_AS_OF = "2019-12-31T23:59:59.999999Z"
 def as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fund NAV from only the lines extracted at or before ``as_of``."""
     lines = read_fund_data(spark, source_dir, dedupe=False)
-    stg = staging.stage_funds(history.known_at(lines, as_of).dropDuplicates(["source_file", "line_no"]))
+    stg = staging.stage_funds(history.known_at(lines, as_of))
     return nav.fund_nav(facts.current_fund_transactions(stg, facts.FUND_NAV_INPUT))
 
 
 def company_nav_as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Method 2 look-through from only the lines of both extracts known at ``as_of``."""
-    f = history.known_at(read_fund_data(spark, source_dir, dedupe=False), as_of).dropDuplicates(["source_file", "line_no"])
-    c = history.known_at(read_company_data(spark, source_dir, dedupe=False), as_of).dropDuplicates(["source_file", "line_no"])
+    f = history.known_at(read_fund_data(spark, source_dir, dedupe=False), as_of)
+    c = history.known_at(read_company_data(spark, source_dir, dedupe=False), as_of)
     cur_f = facts.current_fund_transactions(staging.stage_funds(f), facts.FUND_NAV_INPUT)
     return nav.company_nav_implied(facts.current_valuations(staging.stage_companies(c), facts.VALUATION_INPUT), nav.fund_nav(cur_f))
 
 
 def nav_vintages(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """NAV changes per extract day, appended to a history table partitioned by vintage."""
-    wh = warehouse or Warehouse.for_run(spark, "nav_vintages")
-    changes = history.nav_vintages(history.fund_nav_vintage_views(staged_funds(spark, source_dir)))
-    path = wh.path("history", "fund_nav_vintages")
-    changes.write.mode("append").partitionBy("vintage_date").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select("vintage_date", "fund_name", "report_date", "nav", "previous_nav")
+    """NAV changes per extract day, kept in a history table partitioned by vintage.
+
+    Only changes that the table does not hold yet are appended, so a repeated
+    run adds nothing.
+    """
+    wh = warehouse or Warehouse.for_history(spark, source_dir)
+    columns = ["vintage_date", "fund_name", "report_date", "nav", "previous_nav"]
+    changes = history.nav_vintages(history.fund_nav_vintage_views(staged_funds(spark, source_dir))).select(*columns)
+    held = wh.read_if_stored(spark, changes.schema, "history", "fund_nav_vintages")
+    if held is not None:
+        changes = changes.join(held.select(*columns[:3]), columns[:3], "left_anti")
+    path = wh.append(changes.repartition("vintage_date"), "history", "fund_nav_vintages", ["vintage_date"])
+    return spark.read.schema(changes.schema).parquet(path).select(*columns)
 
 
 def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -435,13 +446,13 @@ def restatement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fund_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Validity ranges of fund attributes, written to the history layer."""
-    return _store(spark, history.fund_scd2_history(staged_funds(spark, source_dir)), "history", "fund_scd2", warehouse)
+    """Validity ranges of fund attributes, written to the presentation layer."""
+    return _store(spark, history.fund_scd2_history(staged_funds(spark, source_dir, dedupe=False)), "presentation", "fund_scd2", warehouse)
 
 
 def company_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Validity ranges of company attributes, written to the history layer."""
-    return _store(spark, history.company_scd2_history(staged_companies(spark, source_dir)), "history", "company_scd2", warehouse)
+    """Validity ranges of company attributes, written to the presentation layer."""
+    return _store(spark, history.company_scd2_history(staged_companies(spark, source_dir, dedupe=False)), "presentation", "company_scd2", warehouse)
 
 
 # ---------------------------------------------------------------- build

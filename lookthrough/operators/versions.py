@@ -3,13 +3,13 @@
 Administrators correct a transaction by sending it again with a higher
 ``transaction_index``.  The current version of a key is the row with the
 highest index (NULL lowest); ties go to the later ``extracted_at``, then the
-greater ``source_file``, then the greater ``line_no``.  Because a delivered
-line is unique after de-duplication, exactly one row per key wins.
+greater ``source_file``, then the greater ``line_no``.
 
-Both operators are aggregations rather than ranking windows: the hash
-aggregate combines partially on the map side, and the flag join lets
-adaptive execution split a hot key, so one key holding a large share of the
-rows never lands whole in a single sort.
+Copies of a replayed line tie in full and change nothing.
+
+Both operators are aggregations rather than ranking windows: each task first
+reduces its rows to one per key, so a key holding a large share of all rows
+is never sorted whole.
 """
 
 from __future__ import annotations

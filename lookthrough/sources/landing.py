@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.sources.schemas import SCHEMAS
 
+
 LINE_KEY = ["source_file", "line_no"]
 
 
@@ -27,13 +28,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def loaded_lines(df: DataFrame) -> DataFrame:
     """Each delivered line once: replayed copies collapse.
 
-    Copies are identical, so which one survives does not matter.  The
-    de-duplication combines on the map side before the shuffle, so even a
-    small file replayed a great many times (a few line keys holding a large
-    share of all rows) shrinks to one row per line and task before any
-    shuffle, instead of sending every copy of a line to one task.
+    Copies are identical in every column, so they combine in each task before
+    the shuffle; filters on any column still reach the scan.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
 
 
 def read_fund_data(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:

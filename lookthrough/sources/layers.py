@@ -2,28 +2,35 @@
 
 Tables are Parquet directories under a warehouse root.  The root defaults
 to the cluster's shared checkpoint directory (``spark.checkpoint.dir``) so
-that every executor sees it; only when that is unset does it fall back to
-the session's SQL warehouse directory.  Each run writes below its own
+that every executor sees it.  Each run writes below its own
 fresh sub-folder, so concurrent runs never collide.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "preparation", "presentation", "history", "quarantine", "published", "state")
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for tables and checkpoints written by jobs."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """Shared folder for tables and checkpoints written by jobs.
+
+    A cluster must name it; only a session that runs in one local process may
+    go without and gets its SQL warehouse folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
@@ -37,6 +44,11 @@ class Warehouse:
     def for_run(cls, spark: SparkSession, name: str = "run") -> "Warehouse":
         return cls(f"{work_root(spark)}/lookthrough/{name}-{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def for_history(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
+        """Where runs over the same landing directory keep tables that grow from run to run."""
+        return cls(f"{work_root(spark)}/lookthrough/history-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
     def path(self, layer: str, table: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
@@ -66,6 +78,15 @@ class Warehouse:
     def read(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         return spark.read.parquet(self.path(layer, table))
 
+    def read_if_stored(self, spark: SparkSession, schema: StructType, layer: str, table: str) -> DataFrame | None:
+        """A table that earlier runs may have written; None if none has."""
+        try:
+            return spark.read.schema(schema).parquet(self.path(layer, table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def write_and_read(self, spark: SparkSession, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Materialise a table and continue from the stored copy (cuts lineage)."""
         self.write(df, layer, table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.plans import quality
 from lookthrough.sources.landing import LINE_KEY
-from lookthrough.streaming.ingest import landing_stream
+from lookthrough.streaming.ingest import DEFAULT_MAX_FILES, landing_stream
 from lookthrough.streaming.store import BatchTable, run_persisted
 
 FILE_KEY = ["dataset", "source_file"]
@@ -59,7 +59,7 @@ def run_quality_stream(spark: SparkSession, landing_dir: str, state_dir: str, ch
     """
     ledger = BatchTable(f"{state_dir}/line_ledger")
     scores = BatchTable(f"{state_dir}/file_scores")
-    streams = [line_flags(landing_stream(spark, landing_dir, d, max_files=max_files), d, today) for d in ("fund_data", "company_data")]
+    streams = [line_flags(landing_stream(spark, landing_dir, d, max_files=max_files or DEFAULT_MAX_FILES), d, today) for d in ("fund_data", "company_data")]
     both = streams[0].unionByName(streams[1])
 
     def update(batch: DataFrame, batch_id: int) -> None:

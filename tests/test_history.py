@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lookthrough.functions import end_of_utc_day
+from lookthrough import jobs
 from lookthrough.plans import facts, history, nav, staging
+from lookthrough.sources import Warehouse
 from lookthrough.sources import loaded_lines
 from tests.rows import fund_lines
 
@@ -79,3 +81,13 @@ def test_restatement_impact_against_first_and_final_views(spark, raw):
         final[(fund, date)] = now
     expected = {k: (first[k], v) for k, v in final.items() if v is not None and k in first and v != first[k]}
     assert got == expected
+
+
+def test_history_tables_grow_only_by_what_is_new(spark, sf001, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    first = sorted(map(tuple, jobs.nav_vintages(spark, sf001, wh).collect()), key=str)
+    again = sorted(map(tuple, jobs.nav_vintages(spark, sf001, wh).collect()), key=str)
+    assert first == again and len({r[:3] for r in first}) == len(first)
+    jobs.reconcile_nav(spark, sf001, warehouse=wh)
+    jobs.reconcile_nav(spark, sf001, warehouse=wh)
+    assert wh.read(spark, "history", "nav_reconciliation").select("run_at").distinct().count() == 2
