@@ -56,3 +56,11 @@ def test_quarter_ends_leave_out_other_days(spark, landing):
 
 def test_valuation_before_any_commitment(spark, landing):
     assert jobs.pre_commitment_rows(spark, landing).count() == 1
+
+
+def test_exposures_add_each_funds_share(spark, landing):
+    rows = jobs.company_exposure(spark, landing).collect()
+    exposure = {(r.company_id, str(r.report_date)): float(r.exposure) for r in rows}
+    assert exposure[7, "2020-06-30"] == 500 * 0.1
+    assert exposure[7, "2020-12-31"] == 300 * 0.2 + 300 * 0.1
+    assert exposure[8, "2020-12-31"] == 200 * 0.2
