@@ -55,7 +55,7 @@ def test_copies_and_versions_combine_before_the_shuffle(spark, sf001):
 
     lines = read_company_data(spark, sf001)
     plan = plan_text(lines)
-    # the partial (map-side) de-duplication sits below the shuffle on the line key
-    assert plan.index("Exchange hashpartitioning(source_file") < plan.rindex("partial_first")
+    # an aggregate on both sides of the shuffle: copies collapse in each task first
+    assert plan.index("HashAggregate") < plan.index("Exchange hashpartitioning(") < plan.rindex("HashAggregate")
     current = plan_text(facts.current_valuations(staging.stage_companies(lines), facts.VALUATION_INPUT))
     assert "partial_max" in current
