@@ -2,32 +2,100 @@
 
 Such tokenizers never join characters across a space that stands between two
 other characters, so a text is a sequence of words that are encoded one by
-one.  Words repeat; each worker remembers the ids of those it has met, and
-encodes the new ones of a batch together.
+one.  Words repeat; each worker remembers the ids of those it met lately.  A
+word of letters goes straight to the library's BPE model, and only the rest
+takes the library's slower way through its patterns.
 """
 
 from __future__ import annotations
 
-import itertools
+import json
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 #: A space between two characters that are not white space.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
-#: Words that a worker remembers for good, and new ones it keeps on trial until they are met again.
+#: Latin letters, then punctuation other than an apostrophe: two units of the tokenizer's pattern, or one.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
+#: Words remembered before the older half of them is forgotten.
 REMEMBERED = 250_000
-ON_TRIAL = 100_000
-#: Texts split at a time, and new words encoded in one call.
-TEXTS, TOGETHER = 200, 256
 
 
 def pack(ids) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def uncached_model(tokenizer):
+    """The tokenizer's BPE model without its own cache, which ``Words`` replaces."""
+    from tokenizers import models
+
+    model = json.loads(tokenizer.to_str())["model"]
+    pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    return models.BPE(model["vocab"], pairs, cache_capacity=0)
+
+
+class Words(dict):
+    """Ids of words as they stand after a space, or after the line break they begin with; encodes what it doesn't hold."""
+
+    letters = byte_letters()
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.tokenize = tokenizer, uncached_model(tokenizer).tokenize
+        self.space, self.line_break = self.letters[32], self.unit(self.letters[10])
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def unit(self, spelled: str) -> bytes:
+        """Ids of characters that the pattern keeps together, spelled byte by byte."""
+        ids = [token.id for token in self.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encoded(word)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encoded(self, word: str) -> bytes:
+        before, space, plain = b"", self.space, word
+        if word[:1] == "\n":
+            before, space, plain = self.line_break, "", word[1:]
+        simple = SIMPLE.fullmatch(plain)
+        if not plain or not simple and (plain[0].isspace() or plain[-1].isspace()):
+            raise ValueError("white space around a word belongs to it")
+        if not simple:
+            return before + pack(self.tokenizer.encode(" " * len(space) + plain, add_special_tokens=False).ids)
+        letters, marks = simple.groups()
+        if not letters:
+            return before + self.unit(space + marks)
+        if marks and marks not in self.marks:
+            if len(self.marks) >= REMEMBERED:
+                self.marks.clear()
+            self.marks[marks] = self.unit(marks)
+        if marks and space:
+            return self[letters] + self.marks[marks]
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+        return before + self.unit(space + spelled) + (self.marks[marks] if marks else b"")
+
+
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -37,78 +105,24 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self.widths[number] = len(token)
-        self.known: dict[str, bytes | None] = {}
-        self.trial: dict[str, bytes | None] = {}
-        self.marks = {mark: self.whole(mark) for mark in ",."}
+        self.words = Words(self.tokenizer)
 
     def whole(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes | None]:
-        """Ids of words as they stand after a space.  The bytes of a word tell where its ids end."""
-        learned = {}
-        for i in range(0, len(words), TOGETHER):
-            part = words[i : i + TOGETHER]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            stops = np.cumsum([len(w.encode()) + 1 for w in part])
-            reached = np.cumsum(self.widths[ids])
-            ends = np.searchsorted(reached, stops)
-            if ends[-1] != len(ids) - 1 or (reached[ends] != stops).any():
-                learned.update((w, self.whole(" " + w)) for w in part)
-                continue
-            data, at = ids.tobytes(), 0
-            for word, end in zip(part, ((ends + 1) * 4).tolist()):
-                learned[word] = data[at:end]
-                at = end
-        return learned
-
-    def _learn(self, words: set[str]) -> dict[str, bytes | None]:
-        """Ids of new words; None marks one that touches further white space and can't stand alone.
-
-        A comma or full stop after a letter is encoded apart from the word before it.
-        """
-        uneven = {w: None for w in words if w != w.strip() or not w}
-        ended = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        plain = words.difference(uneven, ended)
-        plain.update(w[:-1] for w in ended)
-        found = {w: ids for w in plain if (ids := self.known.get(w))}
-        found |= self._encode_words(list(plain.difference(found)))
-        return uneven | {w: found[w[:-1]] + self.marks[w[-1]] for w in ended} | found
+    def _encode(self, text: str) -> bytes:
+        first, *rest = text.replace("\n", " \n").split(" ")
+        try:
+            if first and not first[-1].isspace():
+                return self.whole(first) + b"".join(map(self.words.__getitem__, rest))
+        except ValueError:
+            pass
+        first, *rest = BREAK.split(text)
+        return self.whole(first) + b"".join([self.whole(" " + w) if "\n" in w or w[-1].isspace() else self.words[w] for w in rest])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text; none for null and empty ones."""
-        texts = iter(texts)
-        while part := [t or "" for t in itertools.islice(texts, TEXTS)]:
-            split = [t.split(" ") for t in part]
-            new = set()
-            for words in split:
-                new.update(words[1:])
-            new = new.difference(self.known)
-            again = {w: self.trial.pop(w) for w in new if w in self.trial}
-            learned = self._learn(new.difference(again))
-            if len(self.known) < REMEMBERED:
-                self.known |= again
-                again = {}
-            self.known |= again | learned
-            for text, words in zip(part, split):
-                try:
-                    ids = b"".join(map(self.known.__getitem__, words[1:]))
-                except TypeError:
-                    words = BREAK.split(text)
-                    ids = b"".join([self.known.get(w) or self.whole(" " + w) for w in words[1:]])
-                if words[0] != words[0].rstrip():
-                    words = BREAK.split(text)
-                    ids = b"".join([self.known.get(w) or self.whole(" " + w) for w in words[1:]])
-                yield self.whole(words[0]) + ids
-            for word in itertools.chain(again, learned):
-                del self.known[word]
-            if len(self.trial) > ON_TRIAL:
-                self.trial = {}
-            self.trial |= learned
+        return (self._encode(text) if text else b"" for text in texts)
 
 
 _built: dict[str, WordTokenizer] = {}
@@ -125,4 +139,3 @@ def worker_tokenizer(definition: str) -> WordTokenizer:
 def read_definition(tokenizer_file: str) -> str:
     with open(tokenizer_file, encoding="utf-8") as f:
         return f.read()
-
