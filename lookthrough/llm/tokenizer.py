@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 
@@ -22,7 +23,9 @@ BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Latin letters, then punctuation other than an apostrophe: two units of the tokenizer's pattern, or one.
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
 #: Words remembered before the older half of them is forgotten.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
+
+token_id = attrgetter("id")
 
 
 def pack(ids) -> bytes:
@@ -61,8 +64,8 @@ class Words(dict):
 
     def unit(self, spelled: str) -> bytes:
         """Ids of characters that the pattern keeps together, spelled byte by byte."""
-        ids = [token.id for token in self.tokenize(spelled)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        found = self.tokenize(spelled)
+        return struct.pack(f"<{len(found)}I", *map(token_id, found))
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
@@ -75,6 +78,8 @@ class Words(dict):
         return ids
 
     def encoded(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.unit(self.space + word)
         before, space, plain = b"", self.space, word
         if word[:1] == "\n":
             before, space, plain = self.line_break, "", word[1:]
