@@ -10,11 +10,16 @@ deleted: readers take each bucket's latest version.  Lines already present
 (a replayed file, or the same batch merged twice) are skipped by their
 (source_file, line_no) key, so merging is idempotent and the final table
 does not depend on how lines were batched.
+
+A version counts once the list of buckets it rewrote is stored, which is the
+last step of each write.  What an interrupted merge left behind is therefore
+never read, and repeating the merge rebuilds the NAV of every bucket whose
+fact is newer.
 """
 
 from __future__ import annotations
 
-import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,25 +69,14 @@ def _reflag(rows: DataFrame) -> DataFrame:
     return flagged.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
 
 
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write the buckets present in ``df`` as a new version, one file per bucket."""
-    df.repartition("fund_bucket").write.mode("errorifexists").partitionBy("fund_bucket").parquet(
-        f"{path.rstrip('/')}/version={version}"
-    )
-
-
-_PARTITION = re.compile(r"/version=(\d+)/fund_bucket=(-?\d+)/")
+def _write_version(df: DataFrame, path: str, version: int, buckets: list[int]) -> None:
+    """Write ``df`` as a new version of ``buckets``, even those left with no rows.
 
-
-def _latest_versions(df: DataFrame) -> dict[int, int]:
-    """Latest version of each bucket, from the file listing (no data is read)."""
-    latest: dict[int, int] = {}
-    for name in df.inputFiles():
-        m = _PARTITION.search(name)
-        if m:
-            version, bucket = int(m.group(1)), int(m.group(2))
-            latest[bucket] = max(latest.get(bucket, -1), version)
-    return latest
+    Adaptive execution splits a large bucket over several tasks and files.
+    """
+    rows = df.hint("rebalance", F.col("fund_bucket"))
+    rows.write.mode("errorifexists").partitionBy("fund_bucket").parquet(f"{path.rstrip('/')}/version={version}")
+    _write_touched(df.sparkSession, path, version, buckets)
 
 
 def _touched_path(path: str) -> str:
@@ -91,7 +85,7 @@ def _touched_path(path: str) -> str:
 
 
 def _write_touched(spark: SparkSession, path: str, version: int, buckets: list[int]) -> None:
-    """Record which buckets a version rewrote, even those left with no rows."""
+    """Record which buckets a version rewrote; from then on readers see it."""
     rows = spark.createDataFrame([(int(b),) for b in buckets], "fund_bucket int")
     rows.coalesce(1).write.mode("errorifexists").parquet(f"{_touched_path(path)}/version={version}")
 
@@ -103,23 +97,21 @@ def _latest_touched(spark: SparkSession, path: str) -> dict[int, int]:
     return {r["fund_bucket"]: r["v"] for r in latest.collect()}
 
 
-def current(spark: SparkSession, path: str, tracked: bool = False) -> DataFrame:
+def current(spark: SparkSession, path: str) -> DataFrame:
     """Rows of each bucket's latest version.
 
-    ``tracked`` tables record the buckets each version rewrote, so a bucket
-    left empty by its latest version reads as empty.  The filter names only
-    partition columns, so Spark prunes the older versions' files before
-    reading anything.
+    A bucket left empty by its latest version reads as empty.  The filter
+    names only partition columns, so Spark prunes the older versions' files
+    before reading anything.
     """
-    df = spark.read.parquet(path)
-    latest = _latest_touched(spark, path) if tracked else _latest_versions(df)
-    keys = [f"{b}:{v}" for b, v in latest.items()]
+    keys = [f"{b}:{v}" for b, v in _latest_touched(spark, path).items()]
     part = F.concat_ws(":", F.col("fund_bucket").cast("string"), F.col("version").cast("string"))
-    return df.where(part.isin(keys)).drop("version")
+    return spark.read.parquet(path).where(part.isin(keys)).drop("version")
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
-    return max(_latest_versions(spark.read.parquet(path)).values(), default=-1) + 1
+def _next_version(*tables: dict[int, int]) -> int:
+    """A number above all versions in the tables' lists that no interrupted write has used: the time in microseconds."""
+    return max(time.time_ns() // 1000, *(v + 1 for latest in tables for v in latest.values()))
 
 
 def _nav_rows(fact_rows: DataFrame, buckets: int) -> DataFrame:
@@ -127,10 +119,20 @@ def _nav_rows(fact_rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def create(spark: SparkSession, raw_lines: DataFrame, fact_path: str, nav_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build the fact and its fund NAV from scratch, as version 0."""
-    _write_version(_reflag(_fact_rows(loaded_lines(raw_lines), buckets)), fact_path, 0)
-    _write_version(_nav_rows(current(spark, fact_path), buckets), nav_path, 0)
-    _write_touched(spark, nav_path, 0, list(range(buckets)))
+    """Build the fact and its fund NAV from scratch; repeat it if it was interrupted."""
+    every, version = list(range(buckets)), time.time_ns() // 1000
+    _write_version(_reflag(_fact_rows(loaded_lines(raw_lines), buckets)), fact_path, version, every)
+    _write_version(_nav_rows(current(spark, fact_path), buckets), nav_path, version, every)
+
+
+def _refresh_nav(spark: SparkSession, fact_path: str, nav_path: str, buckets: int) -> list[int]:
+    """Rebuild the NAV of buckets whose fact has a later version; returns those buckets."""
+    fact, built = _latest_touched(spark, fact_path), _latest_touched(spark, nav_path)
+    stale = sorted(b for b, version in fact.items() if built.get(b, -1) < version)
+    if stale:
+        rows = current(spark, fact_path).where(F.col("fund_bucket").isin(stale))
+        _write_version(_nav_rows(rows, buckets), nav_path, _next_version(fact, built), stale)
+    return stale
 
 
 def merge(
@@ -140,7 +142,7 @@ def merge(
     nav_path: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> list[int]:
-    """Upsert a batch of raw fund lines; returns the buckets rewritten.
+    """Upsert a batch of raw fund lines; returns the buckets whose NAV was rebuilt.
 
     The list of touched buckets is at most ``buckets`` integers; it is read on
     the Spark driver to prune the partitions that are read and rewritten.
@@ -150,22 +152,17 @@ def merge(
     new = _fact_rows(loaded_lines(batch_lines), buckets).persist()
     try:
         candidates = [r["fund_bucket"] for r in new.select("fund_bucket").distinct().collect()]
-        if not candidates:
-            return []
         present = target.where(F.col("fund_bucket").isin(candidates)).select(*LINE_KEY)
         fresh = new.join(present, LINE_KEY, "left_anti")
         touched = sorted(r["fund_bucket"] for r in fresh.select("fund_bucket").distinct().collect())
-        if not touched:
-            return []
-        version = _next_version(spark, fact_path)
-        affected = target.where(F.col("fund_bucket").isin(touched)).select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
-        _write_version(_reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket"))), fact_path, version)
+        if touched:
+            version = _next_version(_latest_touched(spark, fact_path), _latest_touched(spark, nav_path))
+            affected = target.where(F.col("fund_bucket").isin(touched)).select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
+            merged = _reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")))
+            _write_version(merged, fact_path, version, touched)
     finally:
         new.unpersist()
-    rewritten = current(spark, fact_path).where(F.col("fund_bucket").isin(touched))
-    _write_version(_nav_rows(rewritten, buckets), nav_path, version)
-    _write_touched(spark, nav_path, version, touched)
-    return touched
+    return _refresh_nav(spark, fact_path, nav_path, buckets)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -175,4 +172,4 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 def read_nav(spark: SparkSession, nav_path: str) -> DataFrame:
     """The fund NAV kept alongside the fact."""
-    return current(spark, nav_path, tracked=True).drop("fund_bucket")
+    return current(spark, nav_path).drop("fund_bucket")

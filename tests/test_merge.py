@@ -3,6 +3,8 @@ of a fund, a replayed batch, and equality with a one-shot build."""
 
 import datetime as dt
 
+import pytest
+
 from lookthrough.plans import facts, merge, nav, staging
 from lookthrough.sources import Warehouse, loaded_lines
 from tests.rows import BASE_TIME, fund_lines
@@ -35,3 +37,30 @@ def test_merge_removes_vanished_nav_rows_and_is_idempotent(spark):
     expected_nav = nav.fund_nav(facts.current_fund_transactions(everything))
     assert rows_of(merge.read_nav(spark, navp)) == rows_of(expected_nav)
     assert "F1" not in {r["fund_name"] for r in merge.read_nav(spark, navp).collect()}
+
+
+@pytest.mark.parametrize("step", ["fact rows written, not yet listed", "fact complete, NAV not begun", "NAV rows written, not yet listed"])
+def test_repeating_an_interrupted_merge_completes_it(spark, monkeypatch, step):
+    wh = Warehouse.for_run(spark, "test-merge-retry")
+    fact, navp = wh.path("presentation", "fact"), wh.path("presentation", "nav")
+    merge.create(spark, fund_lines(spark, FIRST), fact, navp, buckets=4)
+    listed = merge._write_touched
+
+    def stop(*_):
+        raise InterruptedError
+
+    def list_unless(path):
+        return lambda spark, at, *rest: stop() if at == path else listed(spark, at, *rest)
+
+    with monkeypatch.context() as patch:
+        if step.startswith("fact complete"):
+            patch.setattr(merge, "_nav_rows", stop)
+        else:
+            patch.setattr(merge, "_write_touched", list_unless(fact if step.startswith("fact") else navp))
+        with pytest.raises(InterruptedError):
+            merge.merge(spark, fund_lines(spark, LATER), fact, navp, buckets=4)
+    assert merge.merge(spark, fund_lines(spark, LATER), fact, navp, buckets=4)
+    assert merge.merge(spark, fund_lines(spark, LATER), fact, navp, buckets=4) == []
+    everything = staging.stage_funds(loaded_lines(fund_lines(spark, FIRST + LATER)))
+    assert rows_of(merge.read_fact(spark, fact)) == rows_of(facts.fund_transactions(everything))
+    assert rows_of(merge.read_nav(spark, navp)) == rows_of(nav.fund_nav(facts.current_fund_transactions(everything)))
