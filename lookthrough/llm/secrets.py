@@ -26,6 +26,11 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 CLASSES = len(ALPHABET) + 1
 #: Weight of single-character frequencies against pair counts.
 PRIOR = 10.0
+#: Pairs that each kind of sample counts as, however many there are.
+SAMPLE_PAIRS = 10_000.0
+#: Share of each model in which all pairs are equally likely.  Keys may use any
+#: character, whatever the keys in the samples are made of; identifiers rarely do.
+EVEN_RANDOM, EVEN_ORDINARY = 0.5, 0.01
 
 
 def character_classes(text):
@@ -43,20 +48,23 @@ def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair from samples (token string, is_random boolean).
 
     Positive favours random strings.  A pair seen rarely is judged by how
-    common its second character is.  There are at most two times 63 x 63 pair
-    counts, whatever the size of the samples.
+    common its second character is.  Only the frequencies within each kind
+    matter, not how many samples it has.  There are at most two times 63 x 63
+    pair counts, whatever the size of the samples.
     """
     pairs = samples.where("token is not null and is_random is not null").select("is_random", F.explode(pair_codes(F.col("token"))).alias("pair"))
     seen = {(r["is_random"], r["pair"]): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
 
-    def log_probabilities(kind: bool) -> list[float]:
-        count = lambda a, b: seen.get((kind, a * CLASSES + b), 0)
+    def log_probabilities(kind: bool, even: float) -> list[float]:
         everyone = range(CLASSES)
-        after = [sum(count(a, b) for b in everyone) for a in everyone]
-        of = [(sum(count(a, b) for a in everyone) + 0.5) / (sum(after) + 0.5 * CLASSES) for b in everyone]
-        return [math.log((count(a, b) + PRIOR * of[b]) / (after[a] + PRIOR)) for a in everyone for b in everyone]
+        total = sum(n for (k, _), n in seen.items() if k == kind)
+        scale = (1 - even) * SAMPLE_PAIRS / total if total else 0.0
+        floor = (even if total else 1.0) * SAMPLE_PAIRS / CLASSES**2
+        count = [[floor + scale * seen.get((kind, a * CLASSES + b), 0) for b in everyone] for a in everyone]
+        of = [sum(row[b] for row in count) / SAMPLE_PAIRS for b in everyone]
+        return [math.log((row[b] + PRIOR * of[b]) / (sum(row) + PRIOR)) for row in count for b in everyone]
 
-    return [r - o for r, o in zip(log_probabilities(True), log_probabilities(False))]
+    return [r - o for r, o in zip(log_probabilities(True, EVEN_RANDOM), log_probabilities(False, EVEN_ORDINARY))]
 
 
 def randomness(text, ratios: list[float]):
@@ -87,23 +95,17 @@ def matches(text, pattern: str, kind: str, value_group: int = 0):
     return F.when(text.rlike(pattern), F.aggregate(pieces, empty, step, lambda s: s["found"])).otherwise(empty["found"])
 
 
-def labelled_samples(docs: DataFrame, random_docs: int = 40_000, ordinary_docs: int = 2_000) -> DataFrame:
+def labelled_samples(docs: DataFrame) -> DataFrame:
     """Training strings from the documents themselves, as (token, is_random).
 
     Values that the exact patterns find are random strings; long unbroken
-    words without digits are ordinary identifiers, which are far more
-    frequent.  The two arguments bound how many documents each kind is taken
-    from, on average.
+    words without digits are ordinary identifiers.
     """
-    rows = max(1, docs.count())
     text = F.coalesce("text", F.lit(""))
-
-    def strings(limit: int, found, is_random: bool) -> DataFrame:
-        return docs.sample(min(1.0, limit / rows), seed=1).select(F.explode(found).alias("token"), F.lit(is_random).alias("is_random")).where(F.length("token") >= 6)
-
     secret = F.concat(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)))
     word = F.regexp_extract_all(text, F.lit(r"\b[A-Za-z_]{12,}\b"), F.lit(0))
-    return strings(random_docs, secret, True).union(strings(ordinary_docs, word, False))
+    labelled = lambda found, is_random: F.transform(found, lambda t: F.struct(t.alias("token"), F.lit(is_random).alias("is_random")))
+    return docs.select(F.explode(F.concat(labelled(secret, True), labelled(word, False))).alias("sample")).select("sample.*").where(F.length("token") >= 6)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
