@@ -9,6 +9,10 @@ prefix are extended backwards, breadth first, one byte a round.  The round in
 which two neighbouring suffixes part is the length of their common prefix;
 those still together after ``length`` rounds begin with equal strings.
 
+Different text around one common phrase can be more than a task should hold.
+Its strings are then divided by the longer runs inside them, which equal
+strings share too, if need be up to the whole string.
+
 Positions are ordered by doc_id (nulls last), then by a hash of the text, then
 by byte.  Rows with the same doc_id and text count as one document.
 """
@@ -40,19 +44,20 @@ def word_at(raw: np.ndarray, count: int, first: int) -> np.ndarray:
     return word
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first start, last start) of runs of strings of ``length`` bytes that share an anchor."""
+def anchors(data: bytes, length: int, size: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first start, last start) of runs of strings of ``length`` bytes that share an anchor of ``size`` bytes."""
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     starts = len(data) - length + 1
     for at in range(0, starts, SLICE):
         raw = np.frombuffer(data, np.uint8, min(SLICE, starts - at) + length - 1, at)
-        count = len(raw) - ANCHOR_BYTES + 1
+        count = len(raw) - size + 1
         mixed = word_at(raw, count, 0) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-        mixed = (mixed + word_at(raw, count, 8)) * np.uint64(0xBF58476D1CE4E5B9)
+        for place in (*range(8, size - 8, 8), size - 8):
+            mixed ^= mixed >> np.uint64(29)
+            mixed = (mixed + word_at(raw, count, place)) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(32)
         low = mixed & ~np.uint64((1 << 20) - 1) | np.arange(count, dtype=np.uint64)
-        width, span = length - ANCHOR_BYTES + 1, 1
+        width, span = length - size + 1, 1
         while 2 * span <= width:
             low = np.minimum(low[:-span], low[span:])
             span *= 2
@@ -226,11 +231,42 @@ def shared_stretches(docs: DataFrame, answers: DataFrame, length: int) -> DataFr
     return found.withColumn("content", F.xxhash64("stretch"))
 
 
-def repeated_runs(stretches: DataFrame, length: int) -> DataFrame:
-    """(doc, start, stop) of bytes to remove, from stored stretches.
+def crowded_anchors(stretches: DataFrame, parts: int) -> list[int]:
+    """Anchors with more distinct text around them than one task takes.
+
+    Sums over groups of anchors come first, so that few anchors are counted one by one.
+    """
+    group = F.pmod(F.xxhash64("anchor"), F.lit(16 * parts)).alias("group")
+    sized = stretches.select(group, "anchor", "content", F.octet_length("stretch").alias("size"))
+    full = sized.groupBy("group").agg(F.sum("size").alias("total")).where(F.col("total") > TASK_BYTES).select("group")
+    distinct = sized.join(F.broadcast(full), "group").select("anchor", "content", "size").distinct()
+    return [r["anchor"] for r in distinct.groupBy("anchor").agg(F.sum("size").alias("total")).where(F.col("total") > TASK_BYTES).collect()]
+
+
+def divided(stretches: DataFrame, length: int, size: int) -> DataFrame:
+    """Stretches cut where the anchor of ``size`` bytes changes, each under its old and new anchor together."""
+
+    def cut(batches):
+        for batch in batches:
+            rows = {n: [] for n in ("anchor", "inner", "doc_id", "doc", "start", "stretch")}
+            for row in batch.to_pylist():
+                for inner, first, last in zip(*(a.tolist() for a in anchors(row["stretch"], length, size))):
+                    own = row | {"inner": inner, "start": row["start"] + first, "stretch": row["stretch"][first : last + length]}
+                    for name, values in rows.items():
+                        values.append(own[name])
+            rows["inner"] = np.array(rows["inner"], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.binary() if n == "stretch" else pa.int64()) for n, v in rows.items()], list(rows))
+
+    found = stretches.select("anchor", "doc_id", "doc", "start", "stretch").mapInArrow(cut, "anchor long, inner long, doc_id long, doc long, start long, stretch binary")
+    return found.select(F.xxhash64("anchor", "inner").alias("anchor"), "doc_id", "doc", "start", "stretch", F.xxhash64("stretch").alias("content"))
+
+
+def repeated_runs(stretches: DataFrame, length: int, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
+    """(doc, start, stop) of bytes to remove, from stored stretches around anchors of ``anchor_bytes``.
 
     Stretches with the same content are searched once, as the earliest of
-    them; the others repeat it in full.
+    them; the others repeat it in full.  Those of crowded anchors are divided
+    by longer anchors first.
     """
     place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "doc", "start", "stretch")
     firsts = stretches.groupBy("anchor", "content").agg(F.min(place).alias("first")).select("anchor", "content", "first.*")
@@ -248,11 +284,20 @@ def repeated_runs(stretches: DataFrame, length: int) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
         return part.select(["anchor", "content", "doc", "start"]).rename_columns(["anchor", "content", "first_doc", "first_start"]).append_column("runs", pa.array(runs, kind))
 
-    searched = firsts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")).applyInArrow(search, "anchor long, content long, first_doc long, first_start long, runs array<struct<start: long, stop: long>>")
+    crowded = crowded_anchors(stretches, parts) if anchor_bytes < length else []
+    fitting = firsts.where(~F.col("anchor").isin(crowded)) if crowded else firsts
+    searched = fitting.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")).applyInArrow(search, "anchor long, content long, first_doc long, first_start long, runs array<struct<start: long, stop: long>>")
+    if crowded:
+        large = stored(firsts.where(F.col("anchor").isin(crowded)), "crowded-anchors")
+        searched = searched.union(large.select("anchor", "content", "doc", "start", F.array().cast("array<struct<start: long, stop: long>>")))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")))
     own = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     all_of = stretches.select("anchor", "content", "doc", "start", F.octet_length("stretch").cast("long").alias("size")).join(searched, ["anchor", "content"])
-    return all_of.select("doc", "start", F.explode(F.when(own, F.col("runs")).otherwise(whole)).alias("run")).select("doc", (F.col("start") + F.col("run.start")).alias("start"), (F.col("start") + F.col("run.stop")).alias("stop"))
+    found = all_of.select("doc", "start", F.explode(F.when(own, F.col("runs")).otherwise(whole)).alias("run")).select("doc", (F.col("start") + F.col("run.start")).alias("start"), (F.col("start") + F.col("run.stop")).alias("stop"))
+    if not crowded:
+        return found
+    longer = min(2 * anchor_bytes, length)
+    return found.union(repeated_runs(stored(divided(large, length, longer), "divided-stretches"), length, longer))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
