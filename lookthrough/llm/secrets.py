@@ -3,8 +3,9 @@
 The patterns name assignments such as ``password=...``, access keys and long
 hexadecimal strings.  Other long strings are judged by two first-order Markov
 models over characters, one of random strings and one of ordinary
-identifiers: a string is reported when its log-likelihood ratio per character
-favours the random model.  Everything runs as built-in column expressions.
+identifiers: a string is reported when its log-likelihood ratio clearly
+favours the random model, for which a short string needs more telling
+characters than a long one.  Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Strings the Markov models judge: long, unbroken, with a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Strings the Markov models judge: long, unbroken, with a letter.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+#: Ordinary strings: long words and numbers.
+ORDINARY = r"\b(?:[A-Za-z_]{12,}|[0-9]{6,})\b"
+#: Log-likelihood ratio from which a string counts as random; about one long string in a thousand is.
+EVIDENCE = math.log(1000)
 KINDS = ("assign", "access", "hex", "random")
 
 #: Letters of either case apart, digits, and one class for everything else.
@@ -48,7 +53,8 @@ def train_markov(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair from samples (token string, is_random boolean).
 
     Positive favours random strings.  A pair seen rarely is judged by how
-    common its second character is.  Only the frequencies within each kind
+    common its second character is, and one with a character outside the
+    alphabet, which mostly separates words, favours neither.  Only the frequencies within each kind
     matter, not how many samples it has.  There are at most two times 63 x 63
     pair counts, whatever the size of the samples.
     """
@@ -64,14 +70,14 @@ def train_markov(samples: DataFrame) -> list[float]:
         of = [sum(row[b] for row in count) / SAMPLE_PAIRS for b in everyone]
         return [math.log((row[b] + PRIOR * of[b]) / (sum(row) + PRIOR)) for row in count for b in everyone]
 
-    return [r - o for r, o in zip(log_probabilities(True, EVEN_RANDOM), log_probabilities(False, EVEN_ORDINARY))]
+    ratios = [r - o for r, o in zip(log_probabilities(True, EVEN_RANDOM), log_probabilities(False, EVEN_ORDINARY))]
+    return [r if pair >= CLASSES and pair % CLASSES else 0.0 for pair, r in enumerate(ratios)]
 
 
 def randomness(text, ratios: list[float]):
-    """Mean log-likelihood ratio per character pair; above zero a string is likelier random than an identifier."""
+    """Log-likelihood ratio of a string; above zero it fits random strings better than identifiers."""
     table = F.array(*[F.lit(r) for r in ratios])
-    total = F.aggregate(F.transform(pair_codes(text), lambda p: F.get(table, p)), F.lit(0.0), lambda s, x: s + x)
-    return total / F.greatest(F.length(text) - 1, F.lit(1))
+    return F.aggregate(F.transform(pair_codes(text), lambda p: F.get(table, p)), F.lit(0.0), lambda s, x: s + x)
 
 
 def matches(text, pattern: str, kind: str, value_group: int = 0):
@@ -99,11 +105,11 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     """Training strings from the documents themselves, as (token, is_random).
 
     Values that the exact patterns find are random strings; long unbroken
-    words without digits are ordinary identifiers.
+    words without digits, and numbers, are ordinary.
     """
     text = F.coalesce("text", F.lit(""))
     secret = F.concat(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)))
-    word = F.regexp_extract_all(text, F.lit(r"\b[A-Za-z_]{12,}\b"), F.lit(0))
+    word = F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))
     labelled = lambda found, is_random: F.transform(found, lambda t: F.struct(t.alias("token"), F.lit(is_random).alias("is_random")))
     return docs.select(F.explode(F.concat(labelled(secret, True), labelled(word, False))).alias("sample")).select("sample.*").where(F.length("token") >= 6)
 
@@ -121,7 +127,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         matches(text, HEX, "hex"),
     )
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), exact.alias("exact"), matches(text, TOKEN, "random").alias("tokens"))
-    looks_random = F.filter("tokens", lambda t: ~F.exists("exact", lambda e: (t["start"] < e["stop"]) & (e["start"] < t["stop"])) & (randomness(t["value"], ratios) > 0))
+    looks_random = F.filter("tokens", lambda t: ~F.exists("exact", lambda e: (t["start"] < e["stop"]) & (e["start"] < t["stop"])) & (randomness(t["value"], ratios) > EVIDENCE))
     return found.select("document", F.array_sort(F.concat("exact", F.when(F.size("tokens") > 0, looks_random).otherwise(F.col("tokens")))).alias("secrets"))
 
 
