@@ -44,7 +44,9 @@ MIN_RATIO = 40.0
 class FuzzyLexicon:
     """Trie of terms intersected with a Levenshtein automaton of distance one.
 
-    A term ending in ``*`` is a stem and matches any word that begins with it,
+    Two neighbouring letters swapped count as one edit.  A state holds pairs of
+    a node and the edits made; while a swap is half read, the letter that must
+    follow stands in place of the edits.  A term ending in ``*`` is a stem and matches any word that begins with it,
     without edits.
     """
 
@@ -68,9 +70,10 @@ class FuzzyLexicon:
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
+        self.stem_of: list[str | None] = []
         self.start = self._number(self._closed({(0, 0)}))
 
-    def _closed(self, pairs: set[tuple[int, int]]) -> frozenset:
+    def _closed(self, pairs: set[tuple[int, int | str]]) -> frozenset:
         """Adds what is reached by leaving out one letter of a term."""
         skipped = {(child, 1) for node, edits in pairs if edits == 0 for child in self.children[node].values() if child in self.fuzzy}
         return frozenset(pairs | skipped)
@@ -80,17 +83,24 @@ class FuzzyLexicon:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.steps.append({})
+            self.stem_of.append(next((self.stems[n] for n, edits in state if edits == 0 and n in self.stems), None))
         return self.numbers[state]
 
     def _step(self, at: int, letter: str) -> int:
         new = set()
         for node, edits in self.states[at]:
+            if isinstance(edits, str):
+                if edits == letter:
+                    new.add((node, 1))
+                continue
             child = self.children[node].get(letter)
             if child is not None and (edits == 0 or child in self.fuzzy):
                 new.add((child, edits))
             if edits == 0 and node in self.fuzzy:
                 new.add((node, 1))
-                new.update((other, 1) for c, other in self.children[node].items() if c != letter and other in self.fuzzy)
+                others = [(c, other) for c, other in self.children[node].items() if c != letter and other in self.fuzzy]
+                new.update((other, 1) for _, other in others)
+                new.update((self.children[other][letter], c) for c, other in others if self.children[other].get(letter) in self.fuzzy)
         self.steps[at][letter] = to = self._number(self._closed(new))
         return to
 
@@ -99,12 +109,10 @@ class FuzzyLexicon:
         at, stem = self.start, None
         for letter in word:
             at = self.steps[at].get(letter, -1) if letter in self.steps[at] else self._step(at, letter)
-            state = self.states[at]
-            if not state:
+            if not self.states[at]:
                 break
-            if stem is None and self.stems:
-                stem = next((self.stems[n] for n, edits in state if edits == 0 and n in self.stems), None)
-        found = [(edits, self.ends[n]) for n, edits in self.states[at] if n in self.ends and (edits == 0 or len(self.ends[n]) >= FUZZY_LENGTH)]
+            stem = stem or self.stem_of[at]
+        found = [(edits, self.ends[n]) for n, edits in self.states[at] if n in self.ends and (edits == 0 or edits == 1 and len(self.ends[n]) >= FUZZY_LENGTH)]
         if found and min(found)[0] == 0:
             return min(found)[1], 0
         if stem:

@@ -76,6 +76,8 @@ def plain_match(word, terms):
     def near(a, b):
         if abs(len(a) - len(b)) > 1:
             return 2
+        if a != b and any(a[:i] + a[i + 1] + a[i] + a[i + 2 :] == b for i in range(len(a) - 1)):
+            return 1
         row = list(range(len(b) + 1))
         for i, c in enumerate(a, 1):
             row = _next(row, i, c, b)
@@ -122,6 +124,7 @@ def test_toxicity_on_held_out_texts(spark):
     held = [(score(t), label) for i, t, label in rows if i % 3 == 0]
     assert sum((s >= 0.5) == bool(label) for s, label in held) >= 0.97 * len(held)
     assert score(prose(999, 30) + " dunderhaed numbskul") >= 0.5
+    assert all(score(f"{prose(999, 30)} {word} {prose(998, 9)}") >= 0.5 for word in ("nubmskull", "dnuderhead", "intwitted"))
     assert score(None) == score("") < 0.5
 
 
