@@ -7,11 +7,12 @@ piece or page, with digests in place of long texts and token lists.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookthrough.llm import context_tree, decontaminate, packing, quality, repeats, secrets, simhash, token_files, toxicity, warc
+from lookthrough.llm import collocations, context_tree, decontaminate, language_id, manifest, packing, quality, repeats, secrets, simhash, token_files, toxicity, warc
 from lookthrough.llm.common import remainder, table
 from lookthrough.llm.tokenizer import read_definition
 
@@ -91,3 +92,25 @@ def file_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     shards = token_files.write_token_files(table(spark, source_dir, "documents"), tokenizer_definition(), FILED_END)
     read = token_files.read_token_files(shards)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mine_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(table(spark, source_dir, "documents"))
+
+
+def identify_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them is held out from training."""
+    docs = table(spark, source_dir, "documents")
+    held_out = remainder(F.col("doc_id"), 5) == 0
+    network = language_id.train(docs.where(~held_out).select("lang", "text"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def verify_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manifest of all documents, checked against a copy in which the texts of a fifth are in lower case."""
+    docs = table(spark, source_dir, "documents")
+    leaf = lambda text: manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return manifest.manifest(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(remainder(F.col("doc_id"), 5) == 0, leaf(lowered)).alias("changed")))
