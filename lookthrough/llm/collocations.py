@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookthrough.llm.common import LOWER, rows, shuffle_width, stored, text_bytes
+from lookthrough.llm.common import LOWER, shuffle_width, stored, text_bytes
 
 PHRASE_WORDS = 5
 MIN_COUNT = 100
@@ -28,8 +28,8 @@ TOP = 2000
 #: A longer phrase with this share of a phrase's occurrences, in percent, takes its place.
 INSIDE_SHARE = 100
 #: Words that a task counts at a time, and occurrences of phrases in one part of the hash range.
-SLICE_WORDS = 2 << 20
-PART_PHRASES = 8 << 20
+SLICE_WORDS = 1 << 20
+PART_PHRASES = 4 << 20
 #: Bits of the survivors' filter: 16 MB, whatever the corpus.
 FILTER_BITS = 27
 #: Ends a piece of text; phrases never cross it.
@@ -89,11 +89,12 @@ class Slice:
 def slices(batches):
     """Texts of Arrow batches with columns lang and text, ``SLICE_WORDS`` words or one text at a time."""
     own = Slice()
-    for lang, text in rows(batches, "lang", "text"):
-        own.add(text, lang)
-        if own.held >= SLICE_WORDS:
-            yield own.close()
-            own = Slice()
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            own.add(text.as_py(), lang)
+            if own.held >= SLICE_WORDS:
+                yield own.close()
+                own = Slice()
     if own.held:
         yield own.close()
 
@@ -123,15 +124,16 @@ def frequent_filter(docs: DataFrame, min_count: int, part_bits: int) -> np.ndarr
         for own in slices(batches):
             codes = np.concatenate([code for _, code in own.phrases()])
             codes.sort()
-            parts = (codes >> part_shift).astype(np.int64) if part_bits else np.zeros(len(codes), np.int64)
             first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
             counts = np.diff(np.r_[first, len(codes)]).astype("<u4")
-            slots = (codes[first] >> slot_shift).astype("<u4")
-            bounds = np.flatnonzero(np.r_[True, np.diff(parts[first]) > 0][: len(first)])
-            ends = np.r_[bounds[1:], len(first)]
+            codes = codes[first]
+            slots = (codes >> slot_shift).astype("<u4")
+            parts = (codes >> part_shift if part_bits else np.zeros_like(codes)).astype(np.int64)
+            bounds = np.flatnonzero(np.r_[True, np.diff(parts) > 0][: len(parts)])
+            ends = np.r_[bounds[1:], len(parts)]
             cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds, ends)], pa.binary())
             mass = np.add.reduceat(counts, bounds, dtype=np.int64) if len(bounds) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(parts[first][bounds]), pa.array(mass), cut(slots), cut(counts)], ["part", "mass", "slots", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(parts[bounds]), pa.array(mass), cut(slots), cut(counts)], ["part", "mass", "slots", "counts"])
 
     def survivors(key: tuple, part: pa.Table) -> pa.Table:
         joined = lambda name: np.frombuffer(b"".join(part[name].to_pylist()), "<u4")

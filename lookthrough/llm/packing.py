@@ -82,7 +82,7 @@ def cut_documents(docs: DataFrame, definition: str, end: int, capacity: int = SE
         kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
         for batch in batches:
             rows, held = [], 0
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(t.as_py() for t in batch.column("text"))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
                 ids += last
                 stops = range(len(ids) % size or size, len(ids) + 1, size)
                 for piece, stop in enumerate(stops):

@@ -31,6 +31,9 @@ from lookthrough.llm.tokenizer import pack, worker_tokenizer
 #: Bits of each value by selector; a word holds 60 // bits of them.
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 ESCAPE = len(WIDTHS)
+#: First value too large for each selector, and values in a word by selector.
+LIMITS = np.array([1 << w for w in WIDTHS], np.uint64)
+TAKES = np.array([*(60 // w for w in WIDTHS), 1])
 BLOCK_IDS = 1 << 16
 MARK = 0x5338_4249_4453_3031
 
@@ -38,13 +41,19 @@ MARK = 0x5338_4249_4453_3031
 def encode_block(values: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned 64-bit values, each word taking as many values as it can."""
     values, n = values.astype(np.uint64), len(values)
-    take, selector = np.ones(n, np.int64), np.full(n, ESCAPE)
-    for s in range(len(WIDTHS) - 1, -1, -1):
+    # The narrowest selector of each value, then the widest of those of 1, 2, 4, ... values from each place on.
+    needs = np.searchsorted(LIMITS, values, "right").astype(np.uint8)
+    widest = {1: needs}
+    while (size := max(widest)) < min(n, 60) / 2:
+        widest[2 * size] = np.maximum(widest[size][:-size], widest[size][size:])
+    selector = np.where(needs < ESCAPE, ESCAPE - 1, ESCAPE)
+    for s in range(len(WIDTHS) - 2, -1, -1):
         count = 60 // WIDTHS[s]
-        wide = np.r_[0, np.cumsum(values >> np.uint64(WIDTHS[s]) != 0)]
-        if n >= count:
-            fits = np.flatnonzero(wide[count:] == wide[:-count])
-            take[fits], selector[fits] = count, s
+        if count <= n and (size := max(k for k in widest if k <= count)):
+            room = n - count + 1
+            fits = np.maximum(widest[size][:room], widest[size][count - size : count - size + room]) <= s
+            selector[:room][fits] = s
+    take = TAKES[selector]
     starts, at, steps = [], 0, take.tolist()
     while at < n:
         starts.append(at)
@@ -162,8 +171,7 @@ def write_token_files(docs: DataFrame, definition: str, end: int) -> DataFrame:
         number, writer, tokens = TaskContext.get().partitionId(), None, 0
         tokenizer, last = worker_tokenizer(definition), pack([end])
         for batch in batches:
-            texts = (t.as_py() for t in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
                 if writer is None:
                     path = f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
                     writer = ShardWriter(path)
