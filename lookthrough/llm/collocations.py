@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookthrough.llm.common import LOWER, shuffle_width, stored, text_bytes
+from lookthrough.llm.common import LOWER, mix, shuffle_width, stored, text_bytes
 
 PHRASE_WORDS = 5
 MIN_COUNT = 100
@@ -45,12 +45,6 @@ class Numbers(dict):
         return number
 
 
-def mix(code: np.ndarray) -> np.ndarray:
-    """Spreads the bits of 64-bit numbers."""
-    code = (code ^ code >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return code ^ code >> np.uint64(32)
-
-
 class Slice:
     """Some texts as numbered words: ``ids`` and ``langs`` by position, ``words`` and ``names`` by number."""
 
