@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, build, dimensions, facts, history, nav, quality, reports, staging, suite
-from lookthrough.sources import Warehouse, read_company_data, read_fund_data, read_manifest
+from lookthrough.plans import analysis, build, coverage, dimensions, facts, history, holdings, nav, ownership, performance, quality, reports, staging, suite
+from lookthrough.sources import Warehouse, publish_view, read_company_data, read_fund_data, read_manifest
 
 
 # ---------------------------------------------------------------- inputs
@@ -420,19 +420,20 @@ def company_nav_as_known_at(spark: SparkSession, source_dir: str, as_of=DEFAULT_
 
 
 def nav_vintages(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """NAV changes per extract day, kept in a history table partitioned by vintage.
+    """NAV changes per extract day, from all lines received by now.
 
-    Only changes that the table does not hold yet are appended, so a repeated
-    run adds nothing.
+    A late file can alter the changes of earlier days.  The history table
+    therefore gets, under the time of the run, every change that is new or
+    has other values than before, and those that no longer hold, marked as
+    withdrawn.  A repeated run adds nothing.
     """
     wh = warehouse or Warehouse.for_history(spark, source_dir)
-    columns = ["vintage_date", "fund_name", "report_date", "nav", "previous_nav"]
-    changes = history.nav_vintages(history.fund_nav_vintage_views(staged_funds(spark, source_dir))).select(*columns)
-    held = wh.read_if_stored(spark, changes.schema, "history", "fund_nav_vintages")
-    if held is not None:
-        changes = changes.join(held.select(*columns[:3]), columns[:3], "left_anti")
-    path = wh.append(changes.repartition("vintage_date"), "history", "fund_nav_vintages", ["vintage_date"])
-    return spark.read.schema(changes.schema).parquet(path).select(*columns)
+    changes = history.nav_vintages(history.fund_nav_vintage_views(staged_funds(spark, source_dir)))
+    changes = Warehouse.for_run(spark, "nav_vintages").write_and_read(spark, changes.select(*history.VINTAGE_COLUMNS), "history", "fund_nav_vintages")
+    held = wh.read_if_stored(spark, history.vintage_history_schema(changes), "history", "fund_nav_vintages")
+    revised = history.revised_vintages(changes, held)
+    wh.append(revised.hint("rebalance", "vintage_date"), "history", "fund_nav_vintages", ["vintage_date"])
+    return changes
 
 
 def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -495,3 +496,80 @@ def build_all(spark: SparkSession, source_dir: str, today=None, warehouse: Wareh
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- performance
+
+
+def _nav_and_transactions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fund NAV, current fund transactions and staged funds (lazy)."""
+    stg = staged_funds(spark, source_dir, dedupe=False)
+    current = facts.current_fund_transactions(stg, facts.FUND_NAV_INPUT)
+    return nav.fund_nav(current), current, stg
+
+
+def fund_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid-in capital, distributions, NAV and their multiples per fund to date."""
+    fund_navs, current, _ = _nav_and_transactions(spark, source_dir)
+    return performance.fund_performance(fund_navs, current)
+
+
+def fund_irr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internal rate of return of each fund since inception at every quarter end with a NAV."""
+    fund_navs, current, _ = _nav_and_transactions(spark, source_dir)
+    return performance.fund_irr(fund_navs, current)
+
+
+def nav_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fund's quarterly NAV movement, from opening to closing NAV."""
+    fund_navs, current, _ = _nav_and_transactions(spark, source_dir)
+    return performance.nav_bridge(fund_navs, analysis.quarterly_cashflows(current))
+
+
+def vintage_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fund performance by vintage year and current strategy."""
+    fund_navs, current, stg = _nav_and_transactions(spark, source_dir)
+    return performance.vintage_performance(performance.fund_performance(fund_navs, current), current, history.fund_scd2_history(stg))
+
+
+def historic_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ownership of each fund at past valuation dates, by the fund size known then and by today's."""
+    _, current, stg = _nav_and_transactions(spark, source_dir)
+    return ownership.historic_ownership(stg, current, history.fund_scd2_history(stg))
+
+
+def fund_ownership(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Present ownership of each fund from current commitments only."""
+    _, current, stg = _nav_and_transactions(spark, source_dir)
+    return ownership.fund_ownership(stg, current, history.fund_scd2_history(stg), dimensions.fund_dimension(staged_funds(spark, source_dir)))
+
+
+def silent_funds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funds missing from their feed's newest extracts while still carrying NAV."""
+    return coverage.silent_funds(read_fund_data(spark, source_dir, dedupe=False), fund_nav_model(spark, source_dir))
+
+
+def fund_name_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Misspelled fund names and the name to use instead."""
+    return coverage.fund_name_map(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+
+
+def company_nav_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies behind each fund's NAV movement between valuation dates."""
+    return holdings.company_nav_changes(company_nav_implied_model(spark, source_dir))
+
+
+def mark_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies that several funds value differently over the same quarter."""
+    current = facts.current_valuations(staged_companies(spark, source_dir, dedupe=False), facts.VALUATION_INPUT)
+    return holdings.mark_divergence(current)
+
+
+def current_portfolio(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """What the investor owns now, stored in the presentation layer and published as view ``current_portfolio``."""
+    wh = warehouse or Warehouse.for_run(spark, "current_portfolio")
+    companies = history.company_scd2_history(staged_companies(spark, source_dir, dedupe=False))
+    funds = history.fund_scd2_history(staged_funds(spark, source_dir, dedupe=False))
+    rows = holdings.current_portfolio(company_nav_implied_model(spark, source_dir), companies, funds)
+    owned = wh.write_and_read(spark, rows, "preparation", "current_portfolio")
+    return publish_view(wh.write_and_read(spark, holdings.with_portfolio_share(owned), "presentation", "current_portfolio"), "current_portfolio")

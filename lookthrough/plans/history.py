@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lookthrough.functions import utc_date
 from lookthrough.operators import current_versions, roll_forward
@@ -184,6 +185,26 @@ def nav_vintages(views: DataFrame) -> DataFrame:
     )
 
 
+VINTAGE_KEY = ["vintage_date", "fund_name", "report_date"]
+VINTAGE_COLUMNS = [*VINTAGE_KEY, "nav", "previous_nav"]
+
+
+def vintage_history_schema(changes: DataFrame) -> StructType:
+    """Columns of the table that keeps the vintages' changes from run to run."""
+    return StructType(changes.schema.fields).add("is_withdrawn", "boolean").add("run_at", "timestamp")
+
+
+def revised_vintages(changes: DataFrame, held: DataFrame | None) -> DataFrame:
+    """What a run adds to the history: changes that differ from what was last held, or no longer hold."""
+    if held is None:
+        return changes.select("*", F.lit(False).alias("is_withdrawn"), F.current_timestamp().alias("run_at"))
+    last = held.groupBy(*VINTAGE_KEY).agg(F.max_by(F.struct("nav", "previous_nav", "is_withdrawn"), "run_at").alias("last"))
+    now = changes.select(*VINTAGE_KEY, F.struct("nav", "previous_nav", F.lit(False).alias("is_withdrawn")).alias("now"))
+    gone = F.struct(F.col("last.nav"), F.col("last.previous_nav"), F.lit(True).alias("is_withdrawn"))
+    both = now.join(last, VINTAGE_KEY, "full").withColumn("now", F.coalesce("now", gone))
+    return both.where(~F.col("now").eqNullSafe(F.col("last"))).select(*VINTAGE_KEY, "now.*", F.current_timestamp().alias("run_at"))
+
+
 def restatement_impact(views: DataFrame) -> DataFrame:
     """Fund NAV rows that moved away from the figure first reported for them.
 

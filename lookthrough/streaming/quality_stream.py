@@ -72,7 +72,7 @@ def run_quality_stream(spark: SparkSession, landing_dir: str, state_dir: str, ch
         if earlier is not None and buckets:
             seen = earlier.where(F.col("file_bucket").isin(buckets)).select("dataset", *LINE_KEY)
             lines = lines.join(seen, ["dataset"] + LINE_KEY, "left_anti")
-        ledger.write(lines.repartition("file_bucket"), batch_id, partition_by=["file_bucket"])
+        ledger.write(lines.hint("rebalance", F.col("file_bucket")), batch_id, partition_by=["file_bucket"])
         stored = ledger.read(spark)
         if stored is None or not buckets:
             return
