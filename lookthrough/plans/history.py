@@ -191,7 +191,7 @@ VINTAGE_COLUMNS = [*VINTAGE_KEY, "nav", "previous_nav"]
 
 def vintage_history_schema(changes: DataFrame) -> StructType:
     """Columns of the table that keeps the vintages' changes from run to run."""
-    return StructType(changes.schema.fields).add("is_withdrawn", "boolean").add("run_at", "timestamp")
+    return StructType([*changes.schema.fields]).add("is_withdrawn", "boolean").add("run_at", "timestamp")
 
 
 def revised_vintages(changes: DataFrame, held: DataFrame | None) -> DataFrame:
