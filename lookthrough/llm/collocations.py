@@ -14,8 +14,11 @@ null text has no words.  Repeated rows count as often as they occur.
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ TOP = 2000
 #: A longer phrase with this share of a phrase's occurrences, in percent, takes its place.
 INSIDE_SHARE = 100
 #: Words that a task counts at a time, and occurrences of phrases in one part of the hash range.
-SLICE_WORDS = 1 << 20
+SLICE_WORDS = 3 << 18
 PART_PHRASES = 4 << 20
 #: Bits of the survivors' filter: 16 MB, whatever the corpus.
 FILTER_BITS = 27
@@ -157,6 +160,8 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     part_bits = min(FILTER_BITS - 3, (phrases // PART_PHRASES).bit_length())
     marked = docs.sparkSession.sparkContext.broadcast(frequent_filter(docs, min_count, part_bits))
 
+    part_shift = np.uint64(64 - part_bits)
+
     def count(batches):
         filled, shift = marked.value, np.uint64(64 - FILTER_BITS)
 
@@ -166,22 +171,33 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
         for own in slices(batches):
             spoken = np.bincount(own.langs[own.ids > 0], minlength=len(own.names))
-            found = [(name, "", 0, n) for name, n in zip(own.names, spoken.tolist()) if n]
+            found = [(0, name, "", 0, n) for name, n in zip(own.names, spoken.tolist()) if n]
             number = own.langs.copy()
-            for words, (start, _) in enumerate(own.phrases(keep), 1):
+            for words, (start, codes) in enumerate(own.phrases(keep), 1):
                 # Equal phrases have the same number for all but the last word, and the same last word.
                 pairs = number[start] * len(own.words) + own.ids[start + words - 1]
                 _, first, number[start], times = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-                for at, n in zip(start[first].tolist(), times.tolist()):
+                parts = codes[first] >> part_shift if part_bits else np.zeros(len(first), np.uint64)
+                for part, at, n in zip(parts.tolist(), start[first].tolist(), times.tolist()):
                     phrase = b" ".join([own.words[i] for i in own.ids[at : at + words].tolist()])
-                    found.append((own.names[own.langs[at]], phrase.decode("utf-8", "surrogatepass"), words, n))
+                    found.append((part, own.names[own.langs[at]], phrase.decode("utf-8", "surrogatepass"), words, n))
             if found:
-                kinds = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "total": pa.int64()}
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds.values())], list(kinds))
-
-    counted = docs.mapInArrow(count, "lang string, phrase string, words int, total long")
-    summed = counted.groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("total").alias("total"))
-    return summed.where((F.col("total") >= min_count) | (F.col("words") == 0))
+                found.sort(key=itemgetter(0))
+                parts, *columns = zip(*found)
+                bounds = np.flatnonzero(np.r_[True, np.diff(parts) > 0])
+                ends = pa.array(np.r_[bounds, len(parts)], pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(c, k)) for c, k in zip(columns, kinds.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(parts)[bounds], pa.int64()), *lists], ["part", *kinds])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        flat = pa.table({name: pc.list_flatten(part[name]) for name in kinds})
+        summed = flat.group_by(["lang", "phrase", "words"]).aggregate([("total", "sum")]).rename_columns(list(kinds))
+        return summed.filter(pc.or_(pc.greater_equal(summed["total"], min_count), pc.equal(summed["words"], 0)))
+
+    # A row holds all that a slice found in one part of the hash range; each part is added up by itself.
+    kinds = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "total": pa.int64()}
+    counted = docs.mapInArrow(count, "part long, lang array<string>, phrase array<string>, words array<int>, total array<long>")
+    return counted.groupBy("part").applyInArrow(add_up, "lang string, phrase string, words int, total long")
 
 
 def joined(words, start, length):
