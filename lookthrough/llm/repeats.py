@@ -1,13 +1,16 @@
 """Removes long passages that also occur earlier in the corpus.
 
-Every string of ``length`` bytes has an anchor: the short run of bytes inside
-it with the lowest hash.  Equal strings have equal anchors, so only text around
-anchors that occur more than once can repeat.  That text is brought together
-by anchor, each distinct stretch once, and searched as a suffix array would
-be: on its Burrows-Wheeler transform, intervals of suffixes with a common
-prefix are extended backwards, breadth first, one byte a round.  The round in
-which two neighbouring suffixes part is the length of their common prefix;
-those still together after ``length`` rounds begin with equal strings.
+Every string of ``length`` bytes has an anchor: the run of bytes inside it with
+the lowest hash.  Equal strings have equal anchors at the same place, so only
+text around anchors that occur more than once can repeat.  The stretch of text
+around an anchor is first compared by its hash: where an earlier one is equal,
+it repeats in full, and where all are equal, nothing is left to search.  Only
+different stretches around one anchor are brought together as text and searched
+as a suffix array would be: on their Burrows-Wheeler transform, intervals of
+suffixes with a common prefix are extended backwards, breadth first, one byte a
+round.  The round in which two neighbouring suffixes part is the length of their
+common prefix; those still together after ``length`` rounds begin with equal
+strings.
 
 Different text around one common phrase can be more than a task should hold.
 Its strings are then divided by the longer runs inside them, which equal
@@ -24,39 +27,55 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from lookthrough.llm.common import stored, text_bytes
 
 LENGTH = 100
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 32
 #: Bytes of a text hashed at a time, and anchors or bytes of text that one task takes at a time.
 SLICE = 1 << 19
-TASK_ANCHORS = 1 << 21
+TASK_ANCHORS = 1 << 20
 TASK_BYTES = 8 << 20
+#: Bytes searched together; small enough for a processor's cache.
+SEARCH_BYTES = 1 << 16
+#: Different stretches around one anchor that a task compares with those of other tasks by hash.
+WITNESSES = 64
+#: Stands for a null doc_id, which comes last.
+LAST = (1 << 63) - 1
+PLACES = "array<struct<anchor: long, start: long, stop: long>>"
 BREAK = b"\xff"
 
 
-def word_at(raw: np.ndarray, count: int, first: int) -> np.ndarray:
-    """The eight bytes from each of ``count`` places on, as one number."""
-    word = np.zeros(count, np.uint64)
-    for i in range(8):
-        word |= raw[first + i : first + i + count].astype(np.uint64) << np.uint64(8 * i)
-    return word
+def word_at(raw: np.ndarray, count: int) -> np.ndarray:
+    """The eight bytes from each of the first ``count`` places on, as one number."""
+    word = raw.astype(np.uint64)
+    for step in (1, 2, 4):
+        word = word[:-step] | word[step:] << np.uint64(8 * step)
+    return word[:count]
+
+
+def run_hashes(raw: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes (8 or more) from each place on, put together from hashes of shorter runs."""
+    mixed = word_at(raw, len(raw)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    span = 8
+    while span < size:
+        step = min(span, size - span)
+        mixed = mixed[:-step] * np.uint64(0xBF58476D1CE4E5B9) + mixed[step:]
+        mixed ^= mixed >> np.uint64(31)
+        span += step
+    mixed *= np.uint64(0x94D049BB133111EB)
+    return mixed ^ mixed >> np.uint64(32)
 
 
 def anchors(data: bytes, length: int, size: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, first start, last start) of runs of strings of ``length`` bytes that share an anchor of ``size`` bytes."""
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = []
     starts = len(data) - length + 1
     for at in range(0, starts, SLICE):
-        raw = np.frombuffer(data, np.uint8, min(SLICE, starts - at) + length - 1, at)
-        count = len(raw) - size + 1
-        mixed = word_at(raw, count, 0) * np.uint64(0x9E3779B97F4A7C15)
-        for place in (*range(8, size - 8, 8), size - 8):
-            mixed ^= mixed >> np.uint64(29)
-            mixed = (mixed + word_at(raw, count, place)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(32)
-        low = mixed & ~np.uint64((1 << 20) - 1) | np.arange(count, dtype=np.uint64)
+        mixed = run_hashes(np.frombuffer(data, np.uint8, min(SLICE, starts - at) + length - 1, at), size)
+        low = mixed & ~np.uint64((1 << 20) - 1) | np.arange(len(mixed), dtype=np.uint64)
         width, span = length - size + 1, 1
         while 2 * span <= width:
             low = np.minimum(low[:-span], low[span:])
@@ -65,14 +84,16 @@ def anchors(data: bytes, length: int, size: int = ANCHOR_BYTES) -> tuple[np.ndar
             low = np.minimum(low[: span - width], low[width - span :])
         place = (low & np.uint64((1 << 20) - 1)).astype(np.int64)
         first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        found.append((mixed[place[first]], first + at, np.r_[first[1:], len(place)] - 1 + at))
-    return tuple(np.concatenate(c) for c in zip(*found))
+        found.append((mixed[place[first]].view(np.int64), first + at, np.r_[first[1:], len(place)] - 1 + at))
+    if not found:
+        return tuple(np.zeros((3, 0), np.int64))
+    return found[0] if len(found) == 1 else tuple(np.concatenate(c) for c in zip(*found))
 
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Places of a text sorted by the ``length`` or more bytes that follow (by doubling)."""
     padded = np.r_[text, np.zeros(8, np.uint8)]
-    word = word_at(padded, len(text), 0).byteswap()
+    word = word_at(padded, len(text)).byteswap()
     order = np.argsort(word, kind="stable")
     rank = np.zeros(len(text), np.int64)
     rank[order] = np.cumsum(np.r_[0, word[order][1:] != word[order][:-1]])
@@ -142,105 +163,130 @@ def runs_of(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(starts[np.r_[0, gap + 1]].tolist(), (starts[np.r_[gap, len(starts) - 1]] + length).tolist()))
 
 
-def by_part(hashes: np.ndarray, docs: np.ndarray, shared: bool, parts: int) -> pa.RecordBatch:
-    """Anchors with their documents, one row for each part that looks after them."""
-    part = (hashes % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(parts + 1))
-    held = [(p, order[a:b]) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-    return pa.RecordBatch.from_pydict({
-        "part": pa.array([p for p, _ in held], pa.int64()),
-        "shared": pa.array([shared] * len(held), pa.bool_()),
-        "hashes": pa.array([hashes[own].tobytes() for _, own in held], pa.binary()),
-        "docs": pa.array([docs[own].tobytes() for _, own in held], pa.binary()),
-    })
-
-
-def occurs_again(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each hash occurs more than once, and whether it is the first of its kind."""
-    order = np.argsort(hashes, kind="stable")
-    same = np.r_[False, hashes[order][1:] == hashes[order][:-1]] if len(hashes) else np.zeros(0, bool)
-    again, first = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-    again[order] = same | np.r_[same[1:], False] if len(hashes) else same
-    first[order] = ~same
-    return again, first
+def compared(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted occurrences of anchors, and what their hashes tell.
 
-
-def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """(doc, anchors) for documents with anchors that occur more than once in the corpus.
-
-    What a task sees repeated it settles itself and passes on once, so a very
-    common passage stays small on its way.
+    ``rows`` holds anchor, content, doc_id, doc, start and stop, one column per
+    occurrence.  Returns the rows sorted, whether each is the earliest with its
+    content, whether it repeats an earlier one, and the number of its content
+    among those of its anchor, from 1.
     """
+    rows = rows[:, np.lexsort(rows[4::-1])]
+    change = np.ones((2, rows.shape[1]), bool)
+    change[:, 1:] = rows[:2, 1:] != rows[:2, :-1]
+    opens, first = change[0], change[0] | change[1]
+    earliest = np.flatnonzero(first)[np.cumsum(first) - 1]
+    again = (rows[2:5] != rows[2:5, earliest]).any(axis=0)
+    count = np.cumsum(first)
+    return rows, first, again, count - count[np.flatnonzero(opens)][np.cumsum(opens) - 1] + 1
+
+
+def merged(rows: np.ndarray) -> np.ndarray:
+    """Occurrences to remove, neighbours that touch within a document as one; some may still overlap."""
+    rows = rows[:, np.lexsort(rows[4:1:-1])]
+    if not rows.shape[1]:
+        return rows
+    other = np.r_[True, (rows[2:4, 1:] != rows[2:4, :-1]).any(axis=0)]
+    opens = np.flatnonzero(other | np.r_[True, rows[4, 1:] > rows[5, :-1]])
+    out = rows[:, opens]
+    out[5] = np.maximum.reduceat(rows[5], opens)
+    return out
+
+
+def settled(docs: DataFrame, length: int, parts: int) -> DataFrame:
+    """What hashes tell about every document: doc_id, doc, gone, places.
+
+    ``gone`` places repeat an earlier stretch in full; the others are stretches
+    whose anchor also occurs in different text.  Tasks compare what they hold
+    before anything is shuffled, so a very common passage stays small on its
+    way, and so does a common phrase in ever different text.
+    """
+
+    def sent(rows: np.ndarray, key: np.ndarray, kind: str) -> pa.RecordBatch:
+        part = key.view(np.uint64) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        held = [(p, rows[:, order[a:b]].tobytes()) for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pa.RecordBatch.from_pydict({
+            "part": pa.array([p for p, _ in held], pa.int64()),
+            "kind": pa.array([kind] * len(held), pa.string()),
+            "rows": pa.array([r for _, r in held], pa.binary()),
+        })
 
     def ask(batches):
-        hashes, owners, held = [], [], 0
+        held, count = [], 0
 
-        def settle():
-            own, docs_ = np.concatenate(hashes), np.concatenate(owners)
-            again, first = occurs_again(own)
-            yield by_part(own[first], docs_[first], False, parts)
-            yield by_part(own[again], docs_[again], True, parts)
+        def compare():
+            rows, first, again, number = compared(np.concatenate(held, axis=1))
+            asked, gone = rows[:, first & (number <= WITNESSES)], merged(rows[:, again])
+            differs = rows[:, first & (number > WITNESSES)]
+            yield sent(asked, asked[0], "asked")
+            yield sent(gone, gone[3], "gone")
+            yield sent(differs, differs[3], "differs")
 
         for batch in batches:
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                found = anchors(text_bytes(text), length)[0]
-                hashes.append(found)
-                owners.append(np.full(len(found), doc, np.int64))
-                held += len(found)
-                if held >= TASK_ANCHORS:
-                    yield from settle()
-                    hashes, owners, held = [], [], 0
-        if held:
-            yield from settle()
+            for doc_id, doc, text in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "doc", "text"))):
+                data = text_bytes(text)
+                hashes, first, last = anchors(data, length)
+                rows = np.empty((6, len(hashes)), np.int64)
+                stop = last + length
+                content = [xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
+                rows[0], rows[1], rows[2], rows[3], rows[4], rows[5] = hashes, np.array(content, np.uint64).view(np.int64), doc_id, doc, first, stop
+                held.append(rows)
+                count += len(hashes)
+                if count >= TASK_ANCHORS:
+                    yield from compare()
+                    held, count = [], 0
+        if count:
+            yield from compare()
+
+    def by_document(rows: np.ndarray, gone: bool) -> pa.Table:
+        rows = rows[:, np.lexsort(rows[3:1:-1])]
+        opens = np.flatnonzero(np.r_[True, (rows[2:4, 1:] != rows[2:4, :-1]).any(axis=0)][: rows.shape[1]])
+        places = pa.StructArray.from_arrays([pa.array(rows[i]) for i in (0, 4, 5)], ["anchor", "start", "stop"])
+        return pa.table({
+            "doc_id": pa.array(rows[2, opens]),
+            "doc": pa.array(rows[3, opens]),
+            "gone": pa.array(np.full(len(opens), gone)),
+            "places": pa.ListArray.from_arrays(pa.array(np.r_[opens, rows.shape[1]].astype(np.int32)), places),
+        })
 
     def answer(part: pa.Table) -> pa.Table:
-        rows = part.to_pylist()
-        join = lambda name, kind, shared: np.frombuffer(b"".join(r[name] for r in rows if r["shared"] == shared), kind)
-        asked, by = join("hashes", np.uint64, False), join("docs", np.int64, False)
-        again, _ = occurs_again(asked)
-        hashes, owners = np.r_[asked[again], join("hashes", np.uint64, True)], np.r_[by[again], join("docs", np.int64, True)]
-        order = np.argsort(owners, kind="stable")
-        hashes, owners = hashes[order], owners[order]
-        first = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else []
-        return pa.table({"doc": pa.array(owners[first], pa.int64()), "anchors": pa.array([hashes[a:b].tobytes() for a, b in zip(first, [*first[1:], len(owners)])], pa.binary())})
+        held = {kind: [np.zeros((6, 0), np.int64)] for kind in ("asked", "gone", "differs")}
+        for kind, rows in zip(part["kind"].to_pylist(), part["rows"].to_pylist()):
+            held[kind].append(np.frombuffer(rows, np.int64).reshape(6, -1))
+        rows, first, again, number = compared(np.concatenate(held["asked"], axis=1))
+        several = np.isin(rows[0], rows[0, number > 1])
+        gone = merged(np.concatenate([*held["gone"], rows[:, again]], axis=1))
+        differs = np.concatenate([*held["differs"], rows[:, first & several]], axis=1)
+        return pa.concat_tables([by_document(gone, True), by_document(differs, False)])
 
-    asked = docs.select("doc", "text").mapInArrow(ask, "part long, shared boolean, hashes binary, docs binary")
-    return asked.groupBy("part").applyInArrow(answer, "doc long, anchors binary")
+    asked = docs.select("doc_id", "doc", "text").mapInArrow(ask, "part long, kind string, rows binary")
+    return asked.groupBy("part").applyInArrow(answer, f"doc_id long, doc long, gone boolean, places {PLACES}")
 
 
-def shared_stretches(docs: DataFrame, answers: DataFrame, length: int) -> DataFrame:
-    """Text around shared anchors: anchor, doc_id, doc, start and the stretch itself."""
+def differing_stretches(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The text at the given places of documents: anchor, doc_id, doc, start, stretch and its hash."""
 
     def cut(batches):
         for batch in batches:
             rows = {n: [] for n in ("anchor", "doc_id", "doc", "start", "stretch")}
-            for row in batch.to_pylist():
-                data = text_bytes(row["text"])
-                hashes, first, last = anchors(data, length)
-                wanted = np.flatnonzero(np.isin(hashes, np.frombuffer(b"".join(row["anchors"]), np.uint64)))
-                rows["anchor"] += hashes[wanted].view(np.int64).tolist()
-                rows["doc_id"] += [row["doc_id"]] * len(wanted)
-                rows["doc"] += [row["doc"]] * len(wanted)
-                rows["start"] += first[wanted].tolist()
-                rows["stretch"] += [data[a : b + length] for a, b in zip(first[wanted].tolist(), last[wanted].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(rows["stretch"], pa.binary()) if n == "stretch" else pa.array(v, pa.int64()) for n, v in rows.items()], list(rows))
-
-    asked = docs.join(answers.groupBy("doc").agg(F.collect_list("anchors").alias("anchors")), "doc")
-    found = asked.select("doc_id", "doc", "text", "anchors").mapInArrow(cut, "anchor long, doc_id long, doc long, start long, stretch binary")
-    return found.withColumn("content", F.xxhash64("stretch"))
+            for doc_id, doc, text, found in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "doc", "text", "places"))):
+                data = text_bytes(text)
+                for place in (p for some in found for p in some):
+                    for name, value in zip(rows, (place["anchor"], doc_id, doc, place["start"], data[place["start"] : place["stop"]])):
+                        rows[name].append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.binary() if n == "stretch" else pa.int64()) for n, v in rows.items()], list(rows))
 
+    wanted = docs.join(places.groupBy("doc_id", "doc").agg(F.collect_list("places").alias("places")), ["doc_id", "doc"])
+    found = wanted.select("doc_id", "doc", "text", "places").mapInArrow(cut, "anchor long, doc_id long, doc long, start long, stretch binary")
+    return found.withColumn("content", F.xxhash64("stretch"))
 
-def crowded_anchors(stretches: DataFrame, parts: int) -> list[int]:
-    """Anchors with more distinct text around them than one task takes.
 
-    Sums over groups of anchors come first, so that few anchors are counted one by one.
-    """
-    group = F.pmod(F.xxhash64("anchor"), F.lit(16 * parts)).alias("group")
-    sized = stretches.select(group, "anchor", "content", F.octet_length("stretch").alias("size"))
-    full = sized.groupBy("group").agg(F.sum("size").alias("total")).where(F.col("total") > TASK_BYTES).select("group")
-    distinct = sized.join(F.broadcast(full), "group").select("anchor", "content", "size").distinct()
-    return [r["anchor"] for r in distinct.groupBy("anchor").agg(F.sum("size").alias("total")).where(F.col("total") > TASK_BYTES).collect()]
+def crowded_anchors(stretches: DataFrame) -> DataFrame:
+    """Anchors with more distinct text around them than one task takes."""
+    distinct = stretches.select("anchor", "content", F.octet_length("stretch").alias("size")).distinct()
+    return distinct.groupBy("anchor").agg(F.sum("size").alias("total")).where(F.col("total") > TASK_BYTES).select("anchor")
 
 
 def divided(stretches: DataFrame, length: int, size: int) -> DataFrame:
@@ -254,7 +300,6 @@ def divided(stretches: DataFrame, length: int, size: int) -> DataFrame:
                     own = row | {"inner": inner, "start": row["start"] + first, "stretch": row["stretch"][first : last + length]}
                     for name, values in rows.items():
                         values.append(own[name])
-            rows["inner"] = np.array(rows["inner"], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(v, pa.binary() if n == "stretch" else pa.int64()) for n, v in rows.items()], list(rows))
 
     found = stretches.select("anchor", "doc_id", "doc", "start", "stretch").mapInArrow(cut, "anchor long, inner long, doc_id long, doc long, start long, stretch binary")
@@ -262,39 +307,46 @@ def divided(stretches: DataFrame, length: int, size: int) -> DataFrame:
 
 
 def repeated_runs(stretches: DataFrame, length: int, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
-    """(doc, start, stop) of bytes to remove, from stored stretches around anchors of ``anchor_bytes``.
+    """(doc_id, doc, start, stop) of bytes to remove, from stored stretches around anchors of ``anchor_bytes``.
 
     Stretches with the same content are searched once, as the earliest of
     them; the others repeat it in full.  Those of crowded anchors are divided
     by longer anchors first.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "doc", "start", "stretch")
-    firsts = stretches.groupBy("anchor", "content").agg(F.min(place).alias("first")).select("anchor", "content", "first.*")
+    firsts = stretches.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "doc", "start", "stretch")).alias("first")).select("anchor", "content", "first.*")
     size = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     parts = max(1 + size // TASK_BYTES, stretches.sparkSession.sparkContext.defaultParallelism)
 
     def search(part: pa.Table) -> pa.Table:
-        missing, doc_id, doc = part["missing"].to_numpy(), part["doc_id"].fill_null(0).to_numpy(), part["doc"].to_numpy()
-        order = np.lexsort((doc, doc_id, missing))
-        change = np.r_[0, (doc[order][1:] != doc[order][:-1]) | (doc_id[order][1:] != doc_id[order][:-1])]
+        part = part.sort_by("anchor")
+        anchor, doc_id, doc, start = (part[n].to_numpy() for n in ("anchor", "doc_id", "doc", "start"))
+        order = np.lexsort((doc, doc_id))
         rank = np.zeros(len(order), np.int64)
-        rank[order] = np.cumsum(change)
-        found = repeated_starts(part["stretch"].to_pylist(), rank, part["start"].to_numpy(), length)
+        rank[order] = np.cumsum(np.r_[0, (doc[order][1:] != doc[order][:-1]) | (doc_id[order][1:] != doc_id[order][:-1])])
+        texts = part["stretch"].to_pylist()
+        # Whole anchors are searched together, about SEARCH_BYTES at a time.
+        before = np.cumsum([0, *map(len, texts)])[:-1][np.searchsorted(anchor, anchor)] // SEARCH_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), len(texts)]
+        found = [starts for a, b in zip(edges, edges[1:]) for starts in repeated_starts(texts[a:b], rank[a:b], start[a:b], length)]
         runs = [[{"start": a, "stop": b} for a, b in runs_of(starts, length)] for starts in found]
         kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        return part.select(["anchor", "content", "doc", "start"]).rename_columns(["anchor", "content", "first_doc", "first_start"]).append_column("runs", pa.array(runs, kind))
-
-    crowded = crowded_anchors(stretches, parts) if anchor_bytes < length else []
-    fitting = firsts.where(~F.col("anchor").isin(crowded)) if crowded else firsts
-    searched = fitting.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")).applyInArrow(search, "anchor long, content long, first_doc long, first_start long, runs array<struct<start: long, stop: long>>")
-    if crowded:
-        large = stored(firsts.where(F.col("anchor").isin(crowded)), "crowded-anchors")
-        searched = searched.union(large.select("anchor", "content", "doc", "start", F.array().cast("array<struct<start: long, stop: long>>")))
+        names = ["anchor", "content", "first_id", "first_doc", "first_start"]
+        return part.select(["anchor", "content", "doc_id", "doc", "start"]).rename_columns(names).append_column("runs", pa.array(runs, kind))
+
+    spans = "array<struct<start: long, stop: long>>"
+    crowded = stored(crowded_anchors(stretches), "crowded-anchors")
+    divide = anchor_bytes < length and not crowded.isEmpty()
+    fitting = firsts.join(crowded, "anchor", "left_anti") if divide else firsts
+    searched = fitting.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")).applyInArrow(search, f"anchor long, content long, first_id long, first_doc long, first_start long, runs {spans}")
+    if divide:
+        large = stored(firsts.join(crowded, "anchor", "left_semi"), "crowded-stretches")
+        searched = searched.union(large.select("anchor", "content", "doc_id", "doc", "start", F.array().cast(spans)))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")))
-    own = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
-    all_of = stretches.select("anchor", "content", "doc", "start", F.octet_length("stretch").cast("long").alias("size")).join(searched, ["anchor", "content"])
-    found = all_of.select("doc", "start", F.explode(F.when(own, F.col("runs")).otherwise(whole)).alias("run")).select("doc", (F.col("start") + F.col("run.start")).alias("start"), (F.col("start") + F.col("run.stop")).alias("stop"))
-    if not crowded:
+    own = (F.col("doc_id") == F.col("first_id")) & (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
+    all_of = stretches.select("anchor", "content", "doc_id", "doc", "start", F.octet_length("stretch").cast("long").alias("size")).join(searched, ["anchor", "content"])
+    found = all_of.select("doc_id", "doc", "start", F.explode(F.when(own, F.col("runs")).otherwise(whole)).alias("run"))
+    found = found.select("doc_id", "doc", (F.col("start") + F.col("run.start")).alias("start"), (F.col("start") + F.col("run.stop")).alias("stop"))
+    if not divide:
         return found
     longer = min(2 * anchor_bytes, length)
     return found.union(repeated_runs(stored(divided(large, length, longer), "divided-stretches"), length, longer))
@@ -307,11 +359,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     character), ``removed`` (merged byte spans) and ``n_bytes`` of every row.
     What repeats is judged on the texts as they came.  Null texts are empty.
     """
-    marked = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
+    marked = docs.select(known.alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc"), "text", F.col("doc_id").alias("given_id"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1 + size // (40 * TASK_ANCHORS), docs.sparkSession.sparkContext.defaultParallelism)
-    stretches = stored(shared_stretches(marked, shared_anchors(marked, length, parts), length), "shared-stretches")
-    runs = repeated_runs(stretches, length).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+    places = stored(settled(marked, length, parts), "settled-stretches")
+    stretches = stored(differing_stretches(marked, places.where("not gone")), "differing-stretches")
+    again = places.where("gone").select("doc_id", "doc", F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["stop"].alias("stop"))).alias("runs"))
+    searched = repeated_runs(stretches, length).select("doc_id", "doc", F.array(F.struct("start", "stop")).alias("runs"))
+    runs = again.union(searched).groupBy("doc_id", "doc").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
     @F.pandas_udf("kept binary, removed array<struct<start: long, stop: long>>, n_bytes long")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -329,4 +385,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append((b"".join([*kept, data[at:]]), spans, len(data)))
         return pd.DataFrame(out, columns=["kept", "removed", "n_bytes"])
 
-    return marked.join(runs, "doc", "left").select("doc_id", cut("text", "runs").alias("found")).select("doc_id", "found.*")
+    found = marked.join(runs, ["doc_id", "doc"], "left").select(F.col("given_id").alias("doc_id"), cut("text", "runs").alias("found"))
+    return found.select("doc_id", "found.*")
