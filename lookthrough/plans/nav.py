@@ -93,14 +93,16 @@ def company_nav_by_commitment(
     NAV 0 and is flagged.  The fund join is inner, so unknown funds drop out
     and a fund with conflicting attribute rows yields one copy per row.
 
-    Commitments to date come from a one-row-per-fund lookup (see
-    ``commitment_schedule``) evaluated on each valuation row, so the company
-    rows are computed once and never sorted by fund.
+    Commitments to date and the fund size are worked out once per fund and
+    valuation date and joined on both, so that a fund with a large share of
+    the company rows is spread over its dates.
     """
-    schedule = commitment_schedule(current_fund_txns)
+    keys = ["fund_name", "transaction_date"]
     sized = funds.select("fund_name", "fund_size")
-    rows = current_vals.join(schedule, "fund_name", "left").join(sized, "fund_name")
-    rows = rows.withColumn("_cum", commitments_to_date("commitments", "transaction_date"))
+    dates = current_vals.select(*keys).distinct()
+    dated = dates.join(commitment_schedule(current_fund_txns), "fund_name", "left").join(sized, "fund_name")
+    held = dated.select(*keys, "fund_size", commitments_to_date("commitments", "transaction_date").alias("_cum"))
+    rows = current_vals.join(held, keys)
     cum = F.col("_cum")
     return rows.select(
         surrogate_key("fund_name", "company_id", "transaction_date").alias("company_nav_key"),

@@ -59,3 +59,14 @@ def test_copies_and_versions_combine_before_the_shuffle(spark, sf001):
     assert plan.index("HashAggregate") < plan.index("Exchange hashpartitioning(") < plan.rindex("HashAggregate")
     current = plan_text(facts.current_valuations(staging.stage_companies(lines), facts.VALUATION_INPUT))
     assert "partial_max" in current
+
+
+def test_company_rows_are_joined_on_fund_and_date(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(jobs.company_nav_by_commitment_model(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The outermost join brings in the company rows.
+    joins = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
+    assert "fund_name" in joins[0] and "transaction_date" in joins[0]
