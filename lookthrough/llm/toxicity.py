@@ -32,10 +32,8 @@ STEM_LENGTHS = (4, 5, 6)
 #: Shorter terms have too many ordinary words one edit away.
 FUZZY_LENGTH = 5
 CONTEXT_WORDS = 5
-#: Bounds of what is learned from: labelled documents, terms, and counted features.
+#: Labelled documents learned from; they bound the terms and features too.
 MAX_TRAINING_ROWS = 60_000
-MAX_TERMS = 2_000
-MAX_FEATURES = 20_000
 MIN_SUPPORT = 5
 CONTEXT_SUPPORT = 20
 MIN_RATIO = 40.0
@@ -215,7 +213,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("other") + 0.5) / max(other, 1))
     strong = _document_counts(labelled, _terms_of).where((F.col("toxic") >= MIN_SUPPORT) & (ratio >= MIN_RATIO))
-    found = {r["name"]: r for r in strong.orderBy(F.desc("toxic"), "name").limit(MAX_TERMS).collect()}
+    found = {r["name"]: r for r in strong.orderBy(F.desc("toxic"), "name").collect()}
     shorter = lambda name: (name[:n] + "*" for n in STEM_LENGTHS if n < len(name.removesuffix("*")))
     terms = [n for n in found if not any(s in found and found[s]["toxic"] > found[n]["toxic"] for s in shorter(n))]
 
@@ -233,8 +231,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         yield "any match" if found else "no match"
 
     counted = _document_counts(labelled, features).where(f"toxic + other >= {MIN_SUPPORT} or name in ('no match', 'any match', 'edits 0', 'edits 1')")
-    top = counted.orderBy(F.desc(F.col("toxic") + F.col("other")), "name").limit(MAX_FEATURES).collect()
-    return ToxicityModel(terms, {r["name"]: (r["toxic"], r["other"]) for r in top}, toxic, other)
+    return ToxicityModel(terms, {r["name"]: (r["toxic"], r["other"]) for r in counted.collect()}, toxic, other)
 
 
 def toxicity(text, model: ToxicityModel):
