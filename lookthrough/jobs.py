@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, build, coverage, dimensions, facts, history, holdings, nav, ownership, performance, quality, reports, staging, suite
+from lookthrough.plans import analysis, build, coverage, dimensions, facts, history, holdings, lineage, nav, ownership, performance, quality, reports, staging, suite
 from lookthrough.sources import Warehouse, publish_view, read_company_data, read_fund_data, read_manifest
 
 
@@ -573,3 +573,20 @@ def current_portfolio(spark: SparkSession, source_dir: str, warehouse: Warehouse
     rows = holdings.current_portfolio(company_nav_implied_model(spark, source_dir), companies, funds)
     owned = wh.write_and_read(spark, rows, "preparation", "current_portfolio")
     return publish_view(wh.write_and_read(spark, holdings.with_portfolio_share(owned), "presentation", "current_portfolio"), "current_portfolio")
+
+
+def fund_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of funds that hold the same companies, and how much of their portfolios coincides."""
+    return holdings.fund_overlap(company_nav_implied_model(spark, source_dir))
+
+
+def nav_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The delivered lines behind every fund NAV, for audits against the files."""
+    transactions = facts.fund_transactions(staged_funds(spark, source_dir))
+    return lineage.nav_lineage(fund_nav_model(spark, source_dir), transactions, read_manifest(spark, source_dir))
+
+
+def unfunded_commitment_by_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unfunded commitments per current fund strategy at each quarter end, for liquidity planning."""
+    fund_navs, current, stg = _nav_and_transactions(spark, source_dir)
+    return analysis.unfunded_commitment_by_strategy(current, fund_navs, history.fund_scd2_history(stg))

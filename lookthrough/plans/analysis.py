@@ -330,3 +330,41 @@ def strategy_nav(nav: DataFrame, fund_history: DataFrame) -> DataFrame:
         .groupBy("report_date", "fund_strategy")
         .agg(F.sum("nav").cast("decimal(38,2)").alias("total_nav"), F.count(F.lit(1)).alias("fund_count"))
     )
+
+
+def unfunded_commitment_by_strategy(current_fund_txns: DataFrame, nav: DataFrame, fund_history: DataFrame) -> DataFrame:
+    """What investors may still be called for, per current fund strategy on each quarter end with any NAV.
+
+    A fund called beyond its commitments owes nothing and lowers no other
+    fund's claim.  Each fund contributes its changes per quarter, so no row
+    is made for a fund's quiet quarters; a strategy's running totals then hold
+    until its next change.  The last join meets on a range, between tables of
+    one row per quarter and one per strategy and quarter.
+    """
+    flows = current_fund_txns.where(
+        F.col("fund_name").isNotNull() & F.col("transaction_date").isNotNull() & F.col("transaction_type").isin("Commitment", "Call")
+    )
+    amount = F.coalesce(F.col("transaction_amount"), F.lit(0)).cast("decimal(28,2)")
+    of_type = lambda kind: F.sum(F.when(F.col("transaction_type") == kind, amount).otherwise(0)).cast("decimal(28,2)")
+    quarterly = flows.groupBy("fund_name", quarter_end("transaction_date").alias("since")).agg(of_type("Commitment").alias("committed"), of_type("Call").alias("called"))
+    by_fund = Window.partitionBy("fund_name").orderBy("since")
+    left = F.greatest(F.sum(F.col("committed") - F.col("called")).over(by_fund), F.lit(0))
+    changes = quarterly.withColumn("unfunded", left).select(
+        "fund_name", "since", "committed", "called",
+        (F.col("unfunded") - F.lag("unfunded", 1).over(by_fund)).alias("change"), "unfunded", (F.row_number().over(by_fund) == 1).alias("is_first"),
+    )
+    strategies = fund_history.where("is_current").select("fund_name", "fund_strategy")
+    totals = changes.join(strategies, "fund_name", "left").groupBy("fund_strategy", "since").agg(
+        F.sum("committed").alias("committed"), F.sum("called").alias("called"),
+        F.sum(F.coalesce("change", "unfunded")).alias("unfunded"), F.count_if("is_first").alias("funds"),
+    )
+    by_strategy = Window.partitionBy("fund_strategy").orderBy("since")
+    running = lambda name: F.sum(name).over(by_strategy)
+    held = totals.select(
+        "fund_strategy", "since", F.lead("since").over(by_strategy).alias("until"),
+        running("committed").cast("decimal(38,2)").alias("commitment_amount"), running("called").cast("decimal(38,2)").alias("called_amount"),
+        running("unfunded").cast("decimal(38,2)").alias("unfunded_commitment"), running("funds").alias("fund_count"),
+    )
+    dates = nav.where(F.col("report_date") == quarter_end("report_date")).select("report_date").distinct()
+    on = (F.col("report_date") >= F.col("since")) & (F.col("until").isNull() | (F.col("report_date") < F.col("until")))
+    return dates.join(held, on).select("report_date", "fund_strategy", "commitment_amount", "called_amount", "unfunded_commitment", "fund_count")

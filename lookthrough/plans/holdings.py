@@ -62,6 +62,26 @@ def mark_divergence(current_vals: DataFrame) -> DataFrame:
     return spread.where("fund_count > 1").select("*", (high - low).alias("spread"), ((low < 0) & (high > 0)).alias("is_opposite"))
 
 
+def fund_overlap(implied: DataFrame) -> DataFrame:
+    """How far the portfolios of two funds coincide on a date.
+
+    ``overlap`` adds up, over the companies both hold, the smaller of their
+    weights in the two funds.  The holders of one company on one date, at most
+    one entry per fund, are listed once and paired from that list.
+    """
+    weight = F.coalesce(F.when(F.col("total_company_valuation") != 0, F.col("company_valuation").cast("double") / F.col("total_company_valuation").cast("double")), F.lit(0.0))
+    holder = F.struct("fund_name", weight.alias("weight"), F.col("company_nav").alias("nav"))
+    held = implied.where(F.col("company_id") != OTHER_ASSETS_ID).groupBy("report_date", "company_id").agg(F.array_sort(F.collect_list(holder)).alias("holders"))
+    ones = held.where(F.size("holders") > 1).select("report_date", "holders", F.posexplode("holders").alias("at", "one"))
+    pairs = ones.select("report_date", "one", F.explode(F.slice("holders", F.col("at") + 2, F.size("holders"))).alias("other"))
+    nav = F.coalesce(F.col("one.nav") + F.col("other.nav"), F.col("one.nav"), F.col("other.nav"))
+    return pairs.groupBy("report_date", F.col("one.fund_name").alias("fund_name"), F.col("other.fund_name").alias("other_fund_name")).agg(
+        F.count(F.lit(1)).alias("common_companies"),
+        F.sum(F.least("one.weight", "other.weight")).alias("overlap"),
+        F.sum(nav).alias("common_nav"),
+    )
+
+
 def current_portfolio(implied: DataFrame, company_history: DataFrame, fund_history: DataFrame) -> DataFrame:
     """Each fund's companies at its latest valuation date, with their present attributes.
 

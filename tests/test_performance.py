@@ -11,6 +11,7 @@ import pytest
 
 from lookthrough import jobs
 from lookthrough.functions.returns import internal_rate_of_return
+from lookthrough.plans import facts, holdings, lineage
 from lookthrough.sources import Warehouse
 from tests.rows import company_lines, fund_lines
 
@@ -136,6 +137,40 @@ def test_current_portfolio_is_a_view(spark, landing):
     assert rows == [("F", 7, "2021-03-31", 25.0, 25 / 130), ("F", 9, "2021-03-31", 75.0, 75 / 130), ("G", 1, "2020-12-31", pytest.approx(30 * 5 / 205), pytest.approx(30 * 5 / 205 / 130)), ("G", 7, "2020-12-31", pytest.approx(30 * 200 / 205), pytest.approx(30 * 200 / 205 / 130))]
 
 
+def test_fund_overlap(spark, landing):
+    implied = spark.createDataFrame(
+        [("A", 7, 30, 100, 3.0), ("B", 7, 50, 100, 5.0), ("C", 7, None, 100, None), ("A", 8, 20, 100, 2.0), ("B", 8, 10, 100, None), ("A", 1, 50, 100, 5.0), ("B", 1, 40, 100, 4.0), ("D", 9, 1, 0, None)],
+        "fund_name string, company_id long, company_valuation long, total_company_valuation long, company_nav double",
+    ).selectExpr("*", "date'2021-03-31' as report_date")
+    rows = found(holdings.fund_overlap(implied), "fund_name", "other_fund_name", "common_companies", "overlap", "common_nav")
+    assert rows == [("A", "B", 2, pytest.approx(0.4), 10.0), ("A", "C", 1, 0.0, 3.0), ("B", "C", 1, 0.0, 5.0)]
+    assert found(jobs.fund_overlap(spark, landing), "fund_name") == []
+
+
+def test_nav_lineage_adds_up_to_nav(spark, landing):
+    stated = spark.createDataFrame([(FILE.format(2), "ab12")] * 2, "source_file string, sha256 string")
+    lines = facts.fund_transactions(jobs.staged_funds(spark, landing))
+    navs = jobs.fund_nav_model(spark, landing)
+    rows = lineage.nav_lineage(navs, lines, stated)
+    assert found(rows.where("fund_name = 'F'"), "report_date", "line_no", "transaction_amount") == [("2020-06-30", 4, 105.0), ("2021-02-15", 4, 105.0), ("2021-02-15", 5, -10.0), ("2021-03-31", 6, 100.0)]
+    assert found(rows.where("sha256 is not null"), "fund_name", "report_date", "sha256") == [("G", "2021-01-05", "ab12")]
+    total = rows.groupBy("fund_name", "report_date").agg({"transaction_amount": "sum"}).toDF("fund_name", "report_date", "nav")
+    assert found(total, "fund_name", "report_date", "nav") == found(navs, "fund_name", "report_date", "nav")
+
+
+def test_unfunded_commitment_by_strategy(spark, tmp_path):
+    row = lambda fund, kind, date, amount, **more: {"fund": fund, "type": kind, "date": date, "amount": amount, **more}
+    folder = save(spark, tmp_path, [
+        row("A", "Commitment", "2020-01-10", 100), row("A", "Call", "2020-05-01", 130), row("A", "Commitment", "2020-08-01", 50),
+        row("B", "Commitment", "2020-05-05", 40), row("B", "Call", "2020-05-06", None), row("C", "Call", "2020-02-02", 5, sector=None),
+        row("A", "Valuation", "2020-03-31", 1), row("B", "Valuation", "2020-06-30", 1), row("B", "Valuation", "2020-12-31", 1), row("B", "Valuation", "2020-11-30", 1),
+    ])
+    rows = found(jobs.unfunded_commitment_by_strategy(spark, folder), "report_date", "fund_strategy", "commitment_amount", "called_amount", "unfunded_commitment", "fund_count")
+    none = lambda date: (date, None, 0.0, 5.0, 0.0, 1)
+    equity = [("2020-03-31", "Private Equity", 100.0, 0.0, 100.0, 1), ("2020-06-30", "Private Equity", 140.0, 130.0, 40.0, 2), ("2020-12-31", "Private Equity", 190.0, 130.0, 60.0, 2)]
+    assert rows == sorted([*equity, none("2020-03-31"), none("2020-06-30"), none("2020-12-31")], key=str)
+
+
 def test_nav_vintages_follow_a_late_restatement(spark, tmp_path):
     """The second run sees a file of the same day that restates the valuation."""
     wh, valuation = Warehouse(str(tmp_path / "warehouse")), {"fund": "F", "type": "Valuation", "date": "2020-06-30", "amount": 60, "at": DAY}
