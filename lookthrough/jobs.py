@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.plans import analysis, build, coverage, dimensions, facts, history, holdings, lineage, nav, ownership, performance, quality, reports, staging, suite
+from lookthrough.plans import analysis, breaks, build, coverage, dimensions, estimates, facts, history, holdings, lineage, nav, ownership, performance, quality, reports, staging, suite
 from lookthrough.sources import Warehouse, publish_view, read_company_data, read_fund_data, read_manifest
 
 
@@ -590,3 +590,26 @@ def unfunded_commitment_by_strategy(spark: SparkSession, source_dir: str) -> Dat
     """Unfunded commitments per current fund strategy at each quarter end, for liquidity planning."""
     fund_navs, current, stg = _nav_and_transactions(spark, source_dir)
     return analysis.unfunded_commitment_by_strategy(current, fund_navs, history.fund_scd2_history(stg))
+
+
+def estimated_nav(spark: SparkSession, source_dir: str, as_of=estimates.AS_OF, reach: int = 4) -> DataFrame:
+    """Quarterly NAV of each fund, estimated where it reported none."""
+    fund_navs, current, _ = _nav_and_transactions(spark, source_dir)
+    return estimates.estimated_nav(fund_navs, analysis.quarterly_cashflows(current), as_of, reach)
+
+
+def cashflow_forecast(spark: SparkSession, source_dir: str, as_of=estimates.AS_OF, horizon: int = 4) -> DataFrame:
+    """Calls and distributions to expect from each fund over the coming quarters."""
+    current = facts.current_fund_transactions(staged_funds(spark, source_dir, dedupe=False), facts.FUND_NAV_INPUT)
+    return estimates.cashflow_forecast(current, as_of, horizon)
+
+
+def break_causes(spark: SparkSession, source_dir: str, tolerance: float = analysis.DEFAULT_TOLERANCE) -> DataFrame:
+    """The likely cause of every break between look-through totals and fund NAV."""
+    wh = Warehouse.for_run(spark, "break_causes")
+    reconciled = wh.write_and_read(spark, reconcile_nav_model(spark, source_dir, tolerance), "preparation", "reconciliation")
+    fund_navs, current, stg = _nav_and_transactions(spark, source_dir)
+    valuations = facts.current_valuations(staged_companies(spark, source_dir, dedupe=False), facts.VALUATION_INPUT)
+    fund_history = history.fund_scd2_history(stg)
+    then = ownership.historic_ownership(stg, current, fund_history)
+    return breaks.break_causes(reconciled, fund_navs, valuations, facts.fund_transactions(stg), current, fund_history, then)
