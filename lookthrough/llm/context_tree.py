@@ -33,8 +33,11 @@ BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
 #: A byte that UTF-8 never holds ends each text and stands before it.
 END = b"\xff"
-#: Groups that the model is computed in; a context's last two bytes decide its group.
-GROUPS = 64
+#: Grams that one group of contexts holds, on average, while the model is computed.
+#: A context's last two bytes decide its group, or three where the two are very common.
+GROUP_GRAMS = 100_000
+#: Two last bytes are very common if more than a group's grams and one in this many of all grams have them.
+COMMON_SHARE = 1000
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -113,9 +116,14 @@ def deep_model(keys: np.ndarray, counts: np.ndarray, depth: int, top: int = 2) -
 
 
 class TopModel:
-    """Contexts of no and of one byte: at most 256 x 255 decisions, whatever the corpus."""
+    """Contexts of no and of one byte, and the very common ones of two.
 
-    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray):
+    That is at most 256 x 255 decisions and as many again for every 256 common
+    contexts, of which there are fewer than ``COMMON_SHARE``, whatever the corpus.
+    """
+
+    def __init__(self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray, common: Level | None = None):
+        self.common = common
         order = np.argsort(nodes)
         self.one = Level(nodes[order], zeros[order], ones[order], below[order])
         roots, at = np.unique(self.one.nodes & 255, return_inverse=True)
@@ -123,6 +131,10 @@ class TopModel:
 
     def log10_probability(self, keys: np.ndarray, longer: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte."""
+        if self.common is not None:
+            own = np.isin(keys >> 8 & 0xFFFF, self.common.nodes >> 8)
+            longer = longer.copy()
+            longer[own] = self.common.mix(np.searchsorted(self.common.nodes, nodes_of(keys[own], 2)), longer[own])
         for depth, level in ((1, self.one), (0, self.none)):
             longer = level.mix(np.searchsorted(level.nodes, nodes_of(keys, depth)), longer)
         one = np.where(np.isnan(longer), 0.5, longer)
@@ -231,28 +243,56 @@ def answer_texts(part: pa.Table, answers: pa.Table, tokens: int, distinct: int,
     })
 
 
-def model_part(part: pa.Table, depth: int) -> pa.Table:
-    """Deep contexts of one group: predictions for its grams, and its decisions in two-byte contexts."""
-    keys, counts = part["key"].to_numpy(), part["count"].to_numpy()
-    longer, level = deep_model(keys, counts, depth)
-    nothing = np.zeros(len(keys))
-    return pa.table({
-        "is_gram": np.repeat([True, False], [len(keys), len(level.nodes)]),
-        "key": np.concatenate([keys, level.nodes]),
-        "zeros": np.concatenate([nothing, level.zeros]),
-        "ones": np.concatenate([nothing, level.ones]),
-        "weighted": np.concatenate([nothing, level.weighted]),
-        "longer": pa.array([row.tobytes() for row in longer] + [None] * len(level.nodes), pa.binary()),
-    })
-
+def model_part(part: pa.Table, depth: int, common: list[int]) -> pa.Table:
+    """Deep contexts of one group: predictions for its grams (level 0), and its decisions in contexts of two bytes.
 
-def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
+    Grams after ``common`` pairs of bytes are spread over groups, so these stop at contexts of three bytes.
+    """
+    keys, counts = part["key"].to_numpy(), part["count"].to_numpy()
+    spread = np.isin(keys >> 8 & 0xFFFF, common)
+    found = []
+    for top, own in ((2, ~spread), (3, spread)):
+        if not own.any():
+            continue
+        longer, level = deep_model(keys[own], counts[own], depth, top)
+        nothing = np.zeros(len(longer))
+        found.append(pa.table({
+            "level": np.repeat(np.array([0, top], np.int8), [len(longer), len(level.nodes)]),
+            "key": np.concatenate([keys[own], level.nodes]),
+            "zeros": np.concatenate([nothing, level.zeros]),
+            "ones": np.concatenate([nothing, level.ones]),
+            "weighted": np.concatenate([nothing, level.weighted]),
+            "longer": pa.array([row.tobytes() for row in longer] + [None] * len(level.nodes), pa.binary()),
+        }))
+    return pa.concat_tables(found)
+
+
+def top_model(sums: pa.Table) -> TopModel:
+    """The shortest contexts from the summed decisions of the level above each (``level`` 2 or 3)."""
+    level, nodes, *values = (sums[c].to_numpy() for c in ("level", "node", "zeros", "ones", "weighted"))
+    deep = np.flatnonzero(level == 3)
+    common = None
+    if len(deep):
+        deep = deep[np.argsort(nodes[deep])]
+        common = Level(nodes[deep], *(v[deep] for v in values))
+        nodes = np.concatenate([nodes[level == 2], common.nodes & 0xFFFF])
+        values = [np.concatenate([v[level == 2], c]) for v, c in zip(values, (common.zeros, common.ones, common.weighted))]
+    distinct, at = np.unique(nodes, return_inverse=True)
+    return TopModel(distinct, *(np.bincount(at, v, len(distinct)) for v in values), common)
+
+
+def code_lengths(counts: DataFrame, depth: int, group_grams: int = GROUP_GRAMS) -> DataFrame:
     """Log10 probability (``value``) of the last byte of every gram (key, count).  A count may be zero."""
-    group = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS)).alias("part")
-    deep = stored(counts.groupBy(group).applyInArrow(lambda part: model_part(part, depth), "is_gram boolean, key long, zeros double, ones double, weighted double, longer binary"), "context-tree")
-    top = deep.where("not is_gram").groupBy(F.col("key").bitwiseAND(0xFFFF).alias("node")).agg(F.sum("zeros"), F.sum("ones"), F.sum("weighted"))
-    columns = np.array([tuple(r) for r in top.collect()], np.float64).reshape(-1, 4).T
-    model = counts.sparkSession.sparkContext.broadcast(TopModel(columns[0].astype(np.int64), *columns[1:]))
+    last_two = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    sizes = {r[0]: r[1] for r in counts.groupBy(last_two).count().collect()}
+    total = sum(sizes.values())
+    common = [c for c, n in sizes.items() if depth > 2 and n > max(group_grams, total / COMMON_SHARE)]
+    context = F.when(last_two.isin(common), F.shiftright("key", 8).bitwiseAND(0xFFFFFF)).otherwise(last_two)
+    group = F.pmod(F.xxhash64(context), F.lit(1 + total // group_grams)).alias("part")
+    deep = stored(counts.groupBy(group).applyInArrow(lambda part: model_part(part, depth, common), "level byte, key long, zeros double, ones double, weighted double, longer binary"), "context-tree")
+    node = F.when(F.col("level") == 2, F.col("key").bitwiseAND(0xFFFF)).otherwise(F.col("key").bitwiseAND(0xFFFFFF))
+    sums = deep.where("level > 0").groupBy("level", node.alias("node")).agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")))
+    model = counts.sparkSession.sparkContext.broadcast(top_model(sums.toArrow()))
 
     def finish(batches):
         for batch in batches:
@@ -261,10 +301,10 @@ def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
                 longer = np.frombuffer(b"".join(batch.column("longer").to_pylist()), np.float64).reshape(-1, 8)
                 yield pa.RecordBatch.from_pydict({"key": keys, "value": model.value.log10_probability(keys, longer)})
 
-    return deep.where("is_gram").select("key", "longer").mapInArrow(finish, "key long, value double")
+    return deep.where("level = 0").select("key", "longer").mapInArrow(finish, "key long, value double")
 
 
-def score_texts(docs: DataFrame, depth: int = DEPTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, depth: int = DEPTH, block_bytes: int = BLOCK_BYTES, group_grams: int = GROUP_GRAMS) -> DataFrame:
     """Probability of every text under a model of the texts that are not held out.
 
     ``docs`` has doc_id, text and ``held_out``.  Texts count as UTF-8 with A-Z
@@ -280,7 +320,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_bytes: int = BLOCK_BY
     totals = stored(asked.groupBy("kind", "key").agg(F.sum("count").alias("count")), "model-counts")
     words = totals.where("kind = 1")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    values = code_lengths(totals.where("kind = 0").select("key", "count"), depth).select(F.lit(0).cast("byte").alias("kind"), "key", "value")
+    values = code_lengths(totals.where("kind = 0").select("key", "count"), depth, group_grams).select(F.lit(0).cast("byte").alias("kind"), "key", "value")
     answers = asked.select("block", "kind", "key").join(values.union(words.select("kind", "key", F.col("count").cast("double"))), ["kind", "key"])
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda part, own: answer_texts(part, own, tokens, distinct, depth), schema)

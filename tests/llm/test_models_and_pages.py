@@ -63,7 +63,7 @@ def test_language_model_scores(spark, corpus):
     rows = [(r.doc_id, r.text, (r.doc_id or 0) % 4 == 1) for r in corpus.collect()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     one = {(r.doc_id, r.n_tokens): r for r in context_tree.score_texts(docs, depth=3).collect()}
-    many = {(r.doc_id, r.n_tokens): r for r in context_tree.score_texts(docs, depth=3, block_bytes=20_000).collect()}
+    many = {(r.doc_id, r.n_tokens): r for r in context_tree.score_texts(docs, depth=3, block_bytes=20_000, group_grams=100).collect()}
     assert len(one) == len({(d, len((t or "").encode().split())) for d, t, _ in rows})
     assert all(many[k].score == pytest.approx(r.score) and many[k].base_score == pytest.approx(r.base_score) for k, r in one.items())
     held = [r for r in one.values() if r.held_out and r.n_tokens > 20]
