@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,7 +23,7 @@ from lookthrough.llm.common import text_bytes
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
-#: Most texts that costs and selectivities are measured on.
+#: Texts, on average, that costs and selectivities are measured on.
 SAMPLE_ROWS = 500
 
 
@@ -99,21 +99,31 @@ FURTHER_RULES = (
 )
 
 
-def order_rules(rules: Sequence[Rule], texts: Sequence[str | None]) -> list[Rule]:
-    """Rules by rejections per second over a sample, best first; in the given order where nothing is rejected."""
-    if not texts:
-        return list(rules)
-    worth = {}
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sum(rule.rejects(Measures(t)) for t in texts)
-        worth[rule.name] = rejected / max(time.perf_counter() - began, 1e-9)
-    return sorted(rules, key=lambda r: -worth[r.name])
+def try_rules(rules: Sequence[Rule], texts: Iterable[str | None]) -> list[tuple[str, int, float]]:
+    """Texts that each rule rejects, and the seconds it takes when it runs alone."""
+    rejected, seconds = dict.fromkeys((r.name for r in rules), 0), dict.fromkeys((r.name for r in rules), 0.0)
+    for text in texts:
+        for rule in rules:
+            began = time.perf_counter()
+            rejected[rule.name] += bool(rule.rejects(Measures(text)))
+            seconds[rule.name] += time.perf_counter() - began
+    return [(name, rejected[name], seconds[name]) for name in rejected]
 
 
 def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Order rules for these documents by a sample of at most ``sample_rows`` texts."""
-    return order_rules(rules, [r[0] for r in docs.select("text").limit(sample_rows).collect()])
+    """Rules by rejections per second, best first; in the given order where nothing is rejected.
+
+    About ``sample_rows`` texts, drawn from all documents alike, are tried by
+    the tasks that read them; only the sums for each rule leave these tasks.
+    """
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+
+    def attempt(batches):
+        yield pd.DataFrame(try_rules(rules, (t for batch in batches for t in batch["text"])), columns=["name", "rejected", "seconds"])
+
+    tried = docs.select("text").sample(share, seed=0).mapInPandas(attempt, "name string, rejected long, seconds double")
+    worth = {r.name: r.rejected / max(r.seconds, 1e-9) for r in tried.groupBy("name").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()}
+    return sorted(rules, key=lambda r: -worth.get(r.name, 0.0))
 
 
 def first_rejection(measures: Measures, rules: Sequence[Rule]) -> str | None:
