@@ -24,14 +24,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/lookthrough/llm/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a DataFrame to the shared work folder and continue from the stored copy.
 
     Costly steps run once, and a lost executor repeats none of them.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ DEPTH = 5
 #: Text in one block, on average, and the part of it that is worked on at a time.
 BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
+#: This version of Parquet stores sorted numbers by their differences.
+BY_DIFFERENCE = {"parquet.writer.version": "PARQUET_2_0"}
 #: A byte that UTF-8 never holds ends each text and stands before it.
 END = b"\xff"
 #: Grams that one group of contexts holds, on average, while the model is computed.
@@ -146,7 +149,7 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+def slices(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """Runs of texts of about ``SLICE_BYTES``, which bounds the working memory."""
     run, size = [], 0
     for text in texts:
@@ -178,30 +181,34 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def gram_counts(texts: list[bytes], counted: bool, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def gram_counts(texts: Iterable[bytes], counted: bool, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of the texts with their counts (zeros unless ``counted``)."""
+    merge = lambda parts: summed(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for run in slices(texts):
         keys = np.sort(text_grams(run, depth)[0])
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         found.append((keys[first], np.diff(np.r_[first, len(keys)]) * counted))
-    return summed(np.concatenate([k for k, _ in found]), np.concatenate([c for _, c in found]))
+        if sum(len(k) for k, _ in found[1:]) > 2 * len(found[0][0]) + SLICE_BYTES:
+            found = [merge(found)]
+    return merge(found)
 
 
-def lower_texts(part: pa.Table) -> list[bytes]:
-    return [text_bytes(t).translate(LOWER) for t in part["text"].to_pylist()]
+def lower_texts(part: pa.Table) -> Iterator[bytes]:
+    """The texts in lower case, one at a time, so that a block is held only once."""
+    return (text_bytes(t.as_py()).translate(LOWER) for t in part["text"])
 
 
 def questions(part: pa.Table, depth: int) -> pa.Table:
     """What a block needs to know: its distinct grams (kind 0) and words (kind 1) with their training counts."""
-    texts, held_out = lower_texts(part), part["held_out"].to_pylist()
     keys, counts = [], []
     words: Counter = Counter()
     for counted in (True, False):
-        own = [t for t, h in zip(texts, held_out) if h != counted]
-        found = gram_counts(own, counted, depth)
+        own = part.filter(pc.not_equal(part["held_out"], counted))
+        found = gram_counts(lower_texts(own), counted, depth)
         keys.append(found[0])
         counts.append(found[1])
-        for text in own:
+        for text in lower_texts(own):
             if counted:
                 words.update(text.split())
             else:
@@ -221,12 +228,15 @@ def answer_texts(part: pa.Table, answers: pa.Table, tokens: int, distinct: int,
     own = own[np.argsort(key[own])]
     known_grams, code = key[own], value[own]
     counts = dict(zip(key[kind == 1].tolist(), value[kind == 1].tolist()))
-    texts = lower_texts(part)
-    scores, base, n_tokens, n_known = [], [], [], []
+    scores, base, n_tokens, n_known, sizes = [], [], [], [], []
     words: dict[bytes, float] = {}
-    for run in slices(texts):
+    for run in slices(lower_texts(part)):
         keys, starts = text_grams(run, depth)
-        scores.append(np.add.reduceat(code[np.searchsorted(known_grams, keys)], starts))
+        sizes.extend(map(len, run))
+        order = np.argsort(keys)  # looking keys up in order spares the processor's cache
+        values = np.empty(len(keys))
+        values[order] = code[np.searchsorted(known_grams, keys[order])]
+        scores.append(np.add.reduceat(values, starts))
         for text in run:
             split = [*text.split(), b""]
             for word in set(split).difference(words):
@@ -236,10 +246,10 @@ def answer_texts(part: pa.Table, answers: pa.Table, tokens: int, distinct: int,
             n_tokens.append(len(split))
             n_known.append(int((times > 0).sum()))
     score = np.concatenate(scores) if scores else np.zeros(0)
-    size = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    size = np.array(sizes, np.int64) + 1
     return pa.table({
         "doc_id": part["doc_id"], "held_out": part["held_out"], "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-        "train_tokens": pa.array([tokens] * len(texts), pa.int64()), "base_score": pa.array(base, pa.float64()), "score": score, "bits_per_byte": -score * math.log2(10) / size,
+        "train_tokens": pa.array([tokens] * len(sizes), pa.int64()), "base_score": pa.array(base, pa.float64()), "score": score, "bits_per_byte": -score * math.log2(10) / size,
     })
 
 
@@ -316,7 +326,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_bytes: int = BLOCK_BY
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     dealt = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
-    asked = stored(dealt.groupBy("block").applyInArrow(lambda part: questions(part, depth), "block long, kind byte, key long, count long"), "model-questions")
+    asked = stored(dealt.groupBy("block").applyInArrow(lambda part: questions(part, depth), "block long, kind byte, key long, count long"), "model-questions", **BY_DIFFERENCE)
     totals = stored(asked.groupBy("kind", "key").agg(F.sum("count").alias("count")), "model-counts")
     words = totals.where("kind = 1")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
