@@ -14,7 +14,7 @@ import pytest
 
 from lookthrough import jobs
 from lookthrough.plans import quality
-from lookthrough.sources import Warehouse
+from lookthrough.sources import Warehouse, read_table
 from lookthrough.streaming import ingest, quality_stream, refresh
 from tests.compare import rows_equal
 from tests.conftest import data_root
@@ -68,6 +68,20 @@ def test_ingest_loads_every_line_once_across_restarts(spark, source, deliveries)
     assert ok, msg
 
 
+def _tables_as_folders(spark, source: str) -> str:
+    landing = _fresh_dir()
+    for name in ("fund_data", "company_data"):
+        read_table(spark, source, name).repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    return landing
+
+
+def test_quality_stream_reads_tables_of_many_part_files(spark, source):
+    landing = _tables_as_folders(spark, source)
+    scores = quality_stream.run_quality_stream(spark, landing, f"{landing}/scores", f"{landing}/checkpoint", "2027-01-01")
+    files = [read_table(spark, source, name).select("source_file").distinct().count() for name in ("fund_data", "company_data")]
+    assert scores.count() == sum(files)
+
+
 def test_nav_refresh_equals_full_rebuild(spark, source, deliveries):
     landing = _fresh_dir()
     funds = [p for p in deliveries if p[0] == "fund_data"]
