@@ -82,6 +82,13 @@ def test_quality_stream_reads_tables_of_many_part_files(spark, source):
     assert scores.count() == sum(files)
 
 
+def test_nav_refresh_reads_tables_of_many_part_files(spark, source):
+    landing = _tables_as_folders(spark, source)
+    got = refresh.run_nav_refresh(spark, landing, f"{landing}/nav", f"{landing}/checkpoint")
+    ok, msg = rows_equal(got.collect(), jobs.fund_nav_model(spark, source).collect())
+    assert ok, msg
+
+
 def test_nav_refresh_equals_full_rebuild(spark, source, deliveries):
     landing = _fresh_dir()
     funds = [p for p in deliveries if p[0] == "fund_data"]
