@@ -89,6 +89,13 @@ def test_nav_refresh_reads_tables_of_many_part_files(spark, source):
     assert ok, msg
 
 
+def test_company_nav_refresh_reads_tables_of_many_part_files(spark, source):
+    landing = _tables_as_folders(spark, source)
+    got = refresh.run_company_nav_refresh(spark, landing, f"{landing}/nav", f"{landing}/checkpoint")
+    ok, msg = rows_equal(got.collect(), jobs.company_nav_implied_model(spark, source).collect())
+    assert ok, msg
+
+
 def test_nav_refresh_equals_full_rebuild(spark, source, deliveries):
     landing = _fresh_dir()
     funds = [p for p in deliveries if p[0] == "fund_data"]
