@@ -23,3 +23,20 @@ def test_warehouse_writes_once_and_views_publish(spark):
         wh.path("nowhere", "lines")
     publish_view(stored, "test_landing_lines")
     assert spark.sql("SELECT count(*) AS n FROM test_landing_lines").collect()[0]["n"] == 1
+
+
+def test_no_shuffle_files_stay_when_a_table_is_stored(spark):
+    import time
+
+    from lookthrough.sources import Warehouse
+
+    def shuffle_files() -> set[str]:
+        found = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in found.mkString("|").split("|") if "/shuffle_" in f}
+
+    before = shuffle_files()
+    Warehouse.for_run(spark, "test-shuffles").write(spark.range(1000).distinct(), "preparation", "numbers")
+    until = time.time() + 10
+    while (left := shuffle_files() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
