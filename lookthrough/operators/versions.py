@@ -37,12 +37,16 @@ def current_versions(
     version: str = "transaction_index",
     tiebreak: Sequence[str] = TIEBREAK,
 ) -> DataFrame:
-    """One row per key (NULLs grouping together): its current version, columns unchanged."""
-    packed = F.struct(
-        version_order(version, tiebreak).alias("o"),
-        F.struct(*[F.col(c) for c in df.columns]).alias("r"),
-    )
-    return df.groupBy(*keys).agg(F.max(packed).alias("_best")).select("_best.r.*")
+    """One row per key (NULLs grouping together): its current version, columns unchanged.
+
+    The rows that are compared hold each column once: keys beside them, and
+    what orders the versions in front of the rest.
+    """
+    ordering = [version, *tiebreak]
+    rest = [c for c in df.columns if c not in keys and c not in ordering]
+    packed = F.struct(version_order(version, tiebreak).alias("o"), F.struct(*[F.col(c) for c in rest]).alias("r")) if rest else F.struct(version_order(version, tiebreak).alias("o"))
+    places = {version: "_best.o.version"} | {c: f"_best.o.tb_{i}" for i, c in enumerate(tiebreak)} | {c: f"_best.r.`{c}`" for c in rest} | {k: f"`{k}`" for k in keys}
+    return df.groupBy(*keys).agg(F.max(packed).alias("_best")).select(*[F.col(places[c]).alias(c) for c in df.columns])
 
 
 def flag_current_version(

@@ -70,3 +70,9 @@ def test_company_rows_are_joined_on_fund_and_date(spark, sf001):
     # The outermost join brings in the company rows.
     joins = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     assert "fund_name" in joins[0] and "transaction_date" in joins[0]
+
+
+def test_versions_are_compared_without_a_second_copy_of_their_keys(spark, sf001):
+    plan = plan_text(jobs.company_nav_implied_model(spark, sf001))
+    compared = re.findall(r"partial_max\((?:named_)?struct\(.*?\)\)\]", plan)
+    assert compared and not any("company_id" in c or c.count("source_file") > 2 for c in compared)
