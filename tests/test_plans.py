@@ -76,3 +76,10 @@ def test_versions_are_compared_without_a_second_copy_of_their_keys(spark, sf001)
     plan = plan_text(jobs.company_nav_implied_model(spark, sf001))
     compared = re.findall(r"partial_max\((?:named_)?struct\(.*?\)\)\]", plan)
     assert compared and not any("company_id" in c or c.count("source_file") > 2 for c in compared)
+
+
+def test_only_keys_with_several_versions_are_looked_up(spark, sf001):
+    from lookthrough.plans import facts
+
+    plan = plan_text(facts.company_valuations(jobs.staged_companies(spark, sf001)))
+    assert re.search(r"Filter \(_rows#\d+L > 1\)", plan)
