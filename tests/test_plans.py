@@ -83,3 +83,25 @@ def test_only_keys_with_several_versions_are_looked_up(spark, sf001):
 
     plan = plan_text(facts.company_valuations(jobs.staged_companies(spark, sf001)))
     assert re.search(r"Filter \(_rows#\d+L > 1\)", plan)
+
+
+def test_relationships_look_up_each_foreign_key_once(spark):
+    from lookthrough.plans import suite
+
+    # Made up for the test: key c is unknown and comes twice, a NULL key is no orphan.
+    tables = {
+        "fact": spark.createDataFrame([("a",), ("a",), ("c",), ("c",), (None,)], "fund_key string"),
+        "dim": spark.createDataFrame([("a",), ("b",)], "fund_key string"),
+    }
+    check = suite.Check("fact", "relationship", ("fund_key",), {"parent": "dim", "key": "fund_key"})
+    report = suite.quality_report(tables, [check])
+    assert [(r["failures"], r["status"]) for r in report.collect()] == [(2, "fail")]
+    plan = plan_text(report)
+    assert "partial_count" in plan[plan.index("LeftAnti"):]
+
+
+def test_stored_tables_are_compressed_well(spark):
+    from lookthrough.sources import Warehouse
+
+    stored = Warehouse.for_run(spark, "test-compression").write_and_read(spark, spark.range(10), "preparation", "numbers")
+    assert stored.count() == 10 and all(".zstd." in f for f in stored.inputFiles())
