@@ -277,10 +277,13 @@ def scd2_history(stg: DataFrame, key: str, attributes: Sequence[str]) -> DataFra
     with the greatest (source_file, line_no) at that time.  A new version
     starts whenever the snapshot differs from the previous one (NULL equal to
     NULL), including a return to earlier values.  A key's history holds at
-    most one snapshot per extract, so the per-key window stays small.
+    most one snapshot per extract, so the per-key window stays small.  Lines
+    are dealt out before they are compared, so that no task compares all that
+    it read.
     """
     snaps = (
         stg.where(F.col(key).isNotNull())
+        .repartition(key, "extracted_at")
         .groupBy(key, "extracted_at")
         .agg(F.max(F.struct("source_file", "line_no", *attributes)).alias("_s"))
         .select(key, "extracted_at", *[F.col(f"_s.{a}").alias(a) for a in attributes])

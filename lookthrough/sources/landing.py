@@ -8,6 +8,8 @@ copies are identical line for line, so a delivered line is identified by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.sources.schemas import SCHEMAS
@@ -25,13 +27,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def loaded_lines(df: DataFrame) -> DataFrame:
+def loaded_lines(df: DataFrame, together: Sequence[str] = LINE_KEY) -> DataFrame:
     """Each delivered line once: replayed copies collapse.
 
-    Copies are identical in every column, so they combine in each task before
-    the shuffle; filters on any column still reach the scan.
+    ``df`` needs the line's key and may lack other columns.  Lines are dealt
+    out by their key before copies are looked for, or by other columns that
+    the next step groups by, which then needs no shuffle of its own.  Few lines
+    have copies, so looking for them in each scanned file first would hold
+    nearly the whole file in memory and shorten nothing.  Filters on any
+    column still reach the scan.
     """
-    return df.distinct()
+    return df.repartition(*together).distinct()
 
 
 def read_fund_data(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:

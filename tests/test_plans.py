@@ -55,8 +55,8 @@ def test_copies_and_versions_combine_before_the_shuffle(spark, sf001):
 
     lines = read_company_data(spark, sf001)
     plan = plan_text(lines)
-    # an aggregate on both sides of the shuffle: copies collapse in each task first
-    assert plan.index("HashAggregate") < plan.index("Exchange hashpartitioning(") < plan.rindex("HashAggregate")
+    # copies and versions combine within a task's share of the lines, after the one shuffle: no task holds all that it scans
+    assert plan.index("HashAggregate") < plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(") == plan.rindex("Exchange hashpartitioning(")
     current = plan_text(facts.current_valuations(staging.stage_companies(lines), facts.VALUATION_INPUT))
     assert "partial_max" in current
 
