@@ -27,3 +27,9 @@ def test_no_task_compares_all_lines_that_it_scans(spark, landing):
     for df in (jobs.staged_companies(spark, landing), jobs.history.company_scd2_history(jobs.staged_companies(spark, landing, dedupe=False))):
         plan = plan_text(df)
         assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]
+
+
+def test_look_through_shuffles_valuations_once(spark, landing):
+    for model in (jobs.company_nav_by_commitment_model, jobs.company_nav_implied_model):
+        plan = plan_text(model(spark, landing))
+        assert not any("company_id" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
