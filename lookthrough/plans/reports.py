@@ -58,6 +58,8 @@ def implied_nav_report(fund_lines: DataFrame, company_lines: DataFrame) -> DataF
         & F.col("company_id").isNotNull()
         & F.col("transaction_date").isNotNull()
     )
+    # Dealt out by what the totals below are grouped and joined on.
+    usable = usable.repartition("fund_name", "transaction_date")
     vals = _current(usable, COMPANY_TXN_KEY, ["company_name", "transaction_amount"])
     navs = nav.select("fund_name", F.col("report_date").alias("transaction_date"), F.col("nav").alias("fund_nav"))
     keys = ["fund_name", "transaction_date"]
