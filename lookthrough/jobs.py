@@ -443,7 +443,7 @@ def restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def restatement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every superseded version next to its replacement."""
-    return history.restatement_audit(staged_funds(spark, source_dir), staged_companies(spark, source_dir))
+    return history.restatement_audit(staged_funds(spark, source_dir, dedupe=False), staged_companies(spark, source_dir, dedupe=False))
 
 
 def fund_scd2_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

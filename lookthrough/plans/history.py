@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lookthrough.functions import utc_date
-from lookthrough.operators import current_versions, roll_forward
+from lookthrough.operators import current_versions, roll_forward, version_order
+from lookthrough.operators.versions import TIEBREAK
 from lookthrough.plans.facts import COMPANY_TXN_KEY, FUND_TXN_KEY
 from lookthrough.plans.nav import CASHFLOW_TYPES, NAV_TYPES
+from lookthrough.sources.landing import loaded_lines
 
 FUND_SCD_ATTRIBUTES = ["fund_size", "fund_strategy", "country", "region"]
 COMPANY_SCD_ATTRIBUTES = ["company_name", "sector", "country", "region"]
@@ -234,17 +236,15 @@ def restatement_impact(views: DataFrame) -> DataFrame:
 
 
 def _superseded(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    ordering = ["transaction_index", "extracted_at", "source_file", "line_no"]
-    winners = current_versions(rows.select(*dict.fromkeys([*keys, *ordering, amount])), keys).select(
-        *[F.col(k).alias(f"_w_{k}") for k in keys],
-        F.col("source_file").alias("_w_file"),
-        F.col("line_no").alias("_w_line"),
-        F.col("transaction_index").alias("current_index"),
-        F.col(amount).cast("decimal(18,2)").alias("current_amount"),
-    )
-    cond = [rows[k].eqNullSafe(winners[f"_w_{k}"]) for k in keys]
-    joined = rows.join(winners, cond)
-    return joined.where(~((F.col("source_file") == F.col("_w_file")) & (F.col("line_no") == F.col("_w_line"))))
+    """Lines that are not their key's current version, with that version's index and amount.
+
+    All versions of a key are brought together once, in only the columns needed.
+    """
+    lines = loaded_lines(rows.select(*dict.fromkeys([*keys, "transaction_index", *TIEBREAK, amount])), keys)
+    versions = F.struct(version_order().alias("order"), F.col(amount).alias("amount"), "source_file", "line_no", "transaction_index")
+    judged = lines.withColumn("_best", F.max(versions).over(Window.partitionBy(*keys)))
+    replaced = judged.where((F.col("source_file") != F.col("_best.source_file")) | (F.col("line_no") != F.col("_best.line_no")))
+    return replaced.select(*lines.columns, F.col("_best.transaction_index").alias("current_index"), F.col("_best.amount").cast("decimal(18,2)").alias("current_amount"))
 
 
 def restatement_audit(stg_funds: DataFrame, stg_companies: DataFrame) -> DataFrame:

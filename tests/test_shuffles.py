@@ -29,6 +29,12 @@ def test_no_task_compares_all_lines_that_it_scans(spark, landing):
         assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]
 
 
+def test_superseded_versions_are_found_in_one_shuffle_per_extract(spark, landing):
+    audit = jobs.restatement_audit(spark, landing)
+    assert shuffles(audit) == 2
+    assert [(r.line_no, r.transaction_amount, r.current_amount) for r in audit.collect()] == [(1, 7, 9)]
+
+
 def test_look_through_shuffles_valuations_once(spark, landing):
     for model in (jobs.company_nav_by_commitment_model, jobs.company_nav_implied_model):
         plan = plan_text(model(spark, landing))
