@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lookthrough.functions import safe_ratio
 from lookthrough.functions.dates import one_year_earlier, quarter_end, quarter_start
 from lookthrough.operators import align_full_outer, classify_difference
+from lookthrough.sources.landing import LINE_KEY, loaded_lines
 
 NAV_KEY = ["fund_name", "company_id", "report_date"]
 # Balancing line of each fund's portfolio.
@@ -215,7 +216,10 @@ def pre_commitment_rows(method_1: DataFrame, current_fund_txns: DataFrame) -> Da
 
 def shifted_year_suspects(nav: DataFrame, current_vals: DataFrame, all_vals: DataFrame) -> DataFrame:
     """Fund valuation dates with no company valuations while the fund has
-    company rows exactly one year earlier: a likely mistyped year."""
+    company rows exactly one year earlier: a likely mistyped year.
+
+    Replayed copies in ``all_vals`` count once.
+    """
     valued = current_vals.select("fund_name", F.col("transaction_date").alias("report_date")).distinct()
     suspects = (
         nav.where(F.col("valuation_date") == F.col("report_date"))
@@ -223,7 +227,8 @@ def shifted_year_suspects(nav: DataFrame, current_vals: DataFrame, all_vals: Dat
         .join(valued, ["fund_name", "report_date"], "left_anti")
         .withColumn("earlier_date", one_year_earlier("report_date"))
     )
-    per_version = all_vals.groupBy(
+    lines = loaded_lines(all_vals.select(*LINE_KEY, "fund_name", "transaction_date", "company_id", "transaction_index"), ["fund_name", "transaction_date"])
+    per_version = lines.groupBy(
         "fund_name", F.col("transaction_date").alias("earlier_date"), "company_id", "transaction_index"
     ).agg(F.count(F.lit(1)).alias("n"))
     per_company = per_version.groupBy("fund_name", "earlier_date", "company_id").agg(

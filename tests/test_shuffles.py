@@ -39,3 +39,8 @@ def test_look_through_shuffles_valuations_once(spark, landing):
     for model in (jobs.company_nav_by_commitment_model, jobs.company_nav_implied_model):
         plan = plan_text(model(spark, landing))
         assert not any("company_id" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_year_check_groups_lines_in_one_shuffle(spark, landing):
+    plan = plan_text(jobs.shifted_year_suspects(spark, landing))
+    assert not any("company_id" in line or "line_no" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
