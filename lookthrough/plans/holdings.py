@@ -14,14 +14,15 @@ def company_nav_changes(implied: DataFrame) -> DataFrame:
 
     Every holding counts for its own date and, as the earlier figure, for the
     fund's next one; both meet in one aggregate, which also finds companies
-    that are on one of the dates only.
+    that are on one of the dates only.  Holdings are dealt out by fund and
+    company before they are doubled for that.
     """
     in_order = Window.partitionBy("fund_name").orderBy("report_date")
     dates = implied.select("fund_name", "report_date").distinct()
     dates = dates.select("*", F.lag("report_date").over(in_order).alias("before"), F.lead("report_date").over(in_order).alias("after"))
     use = lambda at, previous, is_now: F.struct(F.col(at).alias("at"), F.col(previous).alias("previous"), F.lit(is_now).alias("is_now"))
     used = implied.select("fund_name", "company_id", "report_date", "company_nav").join(dates, ["fund_name", "report_date"])
-    used = used.select("fund_name", "company_id", "company_nav", F.explode(F.array(use("report_date", "before", True), use("after", "report_date", False))).alias("use"))
+    used = used.repartition("fund_name", "company_id").select("fund_name", "company_id", "company_nav", F.explode(F.array(use("report_date", "before", True), use("after", "report_date", False))).alias("use"))
     used = used.where(F.col("use.at").isNotNull() & F.col("use.previous").isNotNull())
 
     def figure(now: bool, name: str):
