@@ -30,8 +30,12 @@ COMPANY_TYPES = ("Valuation",)
 def fund_transactions(stg_funds: DataFrame) -> DataFrame:
     """Every staged fund line, the current version of each key flagged,
     the amount split into commitment, call, distribution and NAV measures."""
-    flagged = flag_current_version(stg_funds, FUND_TXN_KEY)
-    return flagged.select(
+    return flag_current_version(stg_funds, FUND_TXN_KEY).select(*fund_transaction_columns())
+
+
+def fund_transaction_columns() -> list:
+    """Columns of the fund transaction fact, from staged lines with their current version flagged."""
+    return [
         "source_file",
         "line_no",
         surrogate_key("fund_name", "transaction_type", "transaction_date", "transaction_index").alias("fund_transaction_key"),
@@ -44,7 +48,7 @@ def fund_transactions(stg_funds: DataFrame) -> DataFrame:
         "is_latest_restatement",
         "transaction_amount",
         *split_measures("transaction_type", "transaction_amount", FUND_MEASURES),
-    )
+    ]
 
 
 def company_valuations(stg_companies: DataFrame) -> DataFrame:

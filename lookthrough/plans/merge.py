@@ -20,8 +20,9 @@ fact is newer.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookthrough.operators import flag_current_version
@@ -46,35 +47,42 @@ FACT_COLUMNS = [
     "distribution_amount",
     "reported_nav",
 ]
+STAGED_COLUMNS = [
+    *LINE_KEY,
+    "extracted_at",
+    "fund_name",
+    "transaction_date_key",
+    "transaction_date",
+    "transaction_type",
+    "transaction_index",
+    "transaction_amount",
+]
 
 
 def fund_bucket(buckets: int):
     return F.pmod(F.xxhash64("fund_name"), F.lit(buckets)).cast("int")
 
 
-def _fact_rows(raw_lines: DataFrame, buckets: int) -> DataFrame:
-    """Fact rows of raw lines, keeping extracted_at for later re-flagging."""
-    stg = staging.stage_funds(raw_lines)
-    fact = facts.fund_transactions(stg)
-    lineage = stg.select(*LINE_KEY, "extracted_at")
-    return fact.join(lineage, LINE_KEY).withColumn("fund_bucket", fund_bucket(buckets))
+def _staged(raw_lines: DataFrame, buckets: int) -> DataFrame:
+    """Staged lines in the columns that the fact is worked out from, each line once."""
+    return staging.stage_funds(loaded_lines(raw_lines)).select(*STAGED_COLUMNS).withColumn("fund_bucket", fund_bucket(buckets))
 
 
-def _reflag(rows: DataFrame) -> DataFrame:
-    flagged = flag_current_version(
-        rows.drop("is_latest_restatement"),
-        facts.FUND_TXN_KEY,
-        tiebreak=("extracted_at", "source_file", "line_no"),
-    )
-    return flagged.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
+def _write_fact(lines: DataFrame, path: str, version: int, buckets: list[int]) -> None:
+    """Flag the current versions among all lines of ``buckets`` and write their fact rows.
+
+    Hash keys and measures follow from a line's other columns, so they are
+    worked out after the last shuffle.
+    """
+    _write_version(flag_current_version(lines, facts.FUND_TXN_KEY), path, version, buckets, [*facts.fund_transaction_columns(), "extracted_at", "fund_bucket"])
 
 
-def _write_version(df: DataFrame, path: str, version: int, buckets: list[int]) -> None:
-    """Write ``df`` as a new version of ``buckets``, even those left with no rows.
+def _write_version(df: DataFrame, path: str, version: int, buckets: list[int], columns: Sequence[str | Column] = ("*",)) -> None:
+    """Write ``columns`` of ``df`` as a new version of ``buckets``, even those left with no rows.
 
     Adaptive execution splits a large bucket over several tasks and files.
     """
-    rows = df.hint("rebalance", F.col("fund_bucket"))
+    rows = df.hint("rebalance", F.col("fund_bucket")).select(*columns)
     rows.write.mode("errorifexists").partitionBy("fund_bucket").parquet(f"{path.rstrip('/')}/version={version}")
     _write_touched(df.sparkSession, path, version, buckets)
 
@@ -121,7 +129,7 @@ def _nav_rows(fact_rows: DataFrame, buckets: int) -> DataFrame:
 def create(spark: SparkSession, raw_lines: DataFrame, fact_path: str, nav_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Build the fact and its fund NAV from scratch; repeat it if it was interrupted."""
     every, version = list(range(buckets)), time.time_ns() // 1000
-    _write_version(_reflag(_fact_rows(loaded_lines(raw_lines), buckets)), fact_path, version, every)
+    _write_fact(_staged(raw_lines, buckets), fact_path, version, every)
     _write_version(_nav_rows(current(spark, fact_path), buckets), nav_path, version, every)
 
 
@@ -149,7 +157,7 @@ def merge(
     """
     target = current(spark, fact_path)
     # The batch's rows feed several steps; keep them cached (recomputed if an executor is lost).
-    new = _fact_rows(loaded_lines(batch_lines), buckets).persist()
+    new = _staged(batch_lines, buckets).persist()
     try:
         candidates = [r["fund_bucket"] for r in new.select("fund_bucket").distinct().collect()]
         present = target.where(F.col("fund_bucket").isin(candidates)).select(*LINE_KEY)
@@ -157,9 +165,8 @@ def merge(
         touched = sorted(r["fund_bucket"] for r in fresh.select("fund_bucket").distinct().collect())
         if touched:
             version = _next_version(_latest_touched(spark, fact_path), _latest_touched(spark, nav_path))
-            affected = target.where(F.col("fund_bucket").isin(touched)).select(*FACT_COLUMNS, "extracted_at", "fund_bucket")
-            merged = _reflag(affected.unionByName(fresh.select(*FACT_COLUMNS, "extracted_at", "fund_bucket")))
-            _write_version(merged, fact_path, version, touched)
+            affected = target.where(F.col("fund_bucket").isin(touched)).select(*STAGED_COLUMNS, "fund_bucket")
+            _write_fact(affected.unionByName(fresh), fact_path, version, touched)
     finally:
         new.unpersist()
     return _refresh_nav(spark, fact_path, nav_path, buckets)

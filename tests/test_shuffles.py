@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from lookthrough import jobs
 from lookthrough.functions import returns
@@ -54,3 +55,14 @@ def test_a_rate_of_return_needs_few_sums(monkeypatch):
     days, flows = np.arange(40) * 91, np.where(np.arange(40) < 20, -1000, 1500)
     assert returns.internal_rate_of_return(days, flows) == pytest.approx(0.0844, abs=1e-3)
     assert len(counted) <= 20
+
+
+def test_merge_shuffles_only_staged_columns(spark, tmp_path, monkeypatch):
+    from lookthrough.plans import merge
+
+    lines = fund_lines(spark, [{"fund": "F", "type": "Valuation", "date": "2020-03-31", "amount": 5}])
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: plans.append(plan_text(self._df)) or write(self, path, *a, **b))
+    merge.create(spark, lines, f"{tmp_path}/fact", f"{tmp_path}/nav", 2)
+    fact = plans[0]
+    assert "md5" in fact and "md5" not in fact[fact.index("Exchange") :]
