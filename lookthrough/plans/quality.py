@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lookthrough.functions.dates import MICROS_PER_DAY, utc_date
 from lookthrough.operators import checks
 from lookthrough.plans.facts import COMPANY_TXN_KEY, COMPANY_TYPES, FUND_TXN_KEY, FUND_TYPES
-from lookthrough.sources.landing import LINE_KEY
+from lookthrough.sources.landing import LINE_KEY, loaded_lines
 
 log = logging.getLogger(__name__)
 
@@ -110,8 +110,8 @@ def check_equal_rowcount(raw_funds: DataFrame, raw_companies: DataFrame, stg_fun
     def count(df: DataFrame, name: str, column: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("dataset"), column)
 
-    raw = count(raw_funds.select(*LINE_KEY).distinct(), "fund_data", "raw_rows").unionByName(
-        count(raw_companies.select(*LINE_KEY).distinct(), "company_data", "raw_rows")
+    raw = count(loaded_lines(raw_funds.select(*LINE_KEY)), "fund_data", "raw_rows").unionByName(
+        count(loaded_lines(raw_companies.select(*LINE_KEY)), "company_data", "raw_rows")
     )
     staged = count(stg_funds, "fund_data", "staged_rows").unionByName(count(stg_companies, "company_data", "staged_rows"))
     both = raw.join(staged, "dataset")

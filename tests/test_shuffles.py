@@ -32,6 +32,13 @@ def test_no_task_compares_all_lines_that_it_scans(spark, landing):
         assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning") :]
 
 
+def test_counted_lines_are_dealt_out_before_copies_are_looked_for(spark, landing):
+    counted = jobs.check_equal_rowcount(spark, landing)
+    dealt = [line for line in plan_text(counted).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 2 and all("REPARTITION_BY_COL" in line for line in dealt)
+    assert {(r.dataset, r.raw_rows, r.equal) for r in counted.collect()} == {("fund_data", 4, True), ("company_data", 3, True)}
+
+
 def test_superseded_versions_are_found_in_one_shuffle_per_extract(spark, landing):
     audit = jobs.restatement_audit(spark, landing)
     assert shuffles(audit) == 2
