@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.plans import analysis, breaks, build, coverage, dimensions, estimates, facts, history, holdings, lineage, nav, ownership, performance, quality, reports, staging, suite
-from lookthrough.sources import Warehouse, publish_view, read_company_data, read_fund_data, read_manifest
+from lookthrough.sources import Warehouse, loaded_lines, publish_view, read_company_data, read_fund_data, read_manifest
 
 
 # ---------------------------------------------------------------- inputs
@@ -395,7 +395,9 @@ def check_freshness(spark: SparkSession, source_dir: str, now=None, max_age_days
 
 def late_corrections(spark: SparkSession, source_dir: str, threshold_days: int = 90) -> DataFrame:
     """Arrival lag of lines and restatements per dataset and feed."""
-    return quality.late_corrections(read_fund_data(spark, source_dir), read_company_data(spark, source_dir), threshold_days)
+    columns = ["source_file", "line_no", "extracted_at", "transaction_date", "transaction_index"]
+    lines = [loaded_lines(read(spark, source_dir, dedupe=False).select(*columns)) for read in (read_fund_data, read_company_data)]
+    return quality.late_corrections(*lines, threshold_days)
 
 
 # ---------------------------------------------------------------- history

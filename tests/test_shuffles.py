@@ -39,6 +39,12 @@ def test_counted_lines_are_dealt_out_before_copies_are_looked_for(spark, landing
     assert {(r.dataset, r.raw_rows, r.equal) for r in counted.collect()} == {("fund_data", 4, True), ("company_data", 3, True)}
 
 
+def test_late_corrections_read_only_what_they_measure(spark, landing):
+    late = jobs.late_corrections(spark, landing)
+    assert "company_name" not in plan_text(late)
+    assert sum(r["rows"] for r in late.collect()) == 7
+
+
 def test_superseded_versions_are_found_in_one_shuffle_per_extract(spark, landing):
     audit = jobs.restatement_audit(spark, landing)
     assert shuffles(audit) == 2
