@@ -6,6 +6,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from lookthrough import jobs
 from lookthrough.functions import returns
+from lookthrough.plans import suite
 from tests.rows import company_lines, fund_lines
 from tests.test_plans import plan_text
 
@@ -45,6 +46,23 @@ def test_late_corrections_read_only_what_they_measure(spark, landing):
     assert sum(r["rows"] for r in late.collect()) == 7
 
 
+def test_few_failing_values_are_sent_to_the_rows(spark, tmp_path):
+    def store(values):
+        values.write.parquet(f"{tmp_path}/values")
+        return spark.read.parquet(f"{tmp_path}/values")
+
+    spark.range(5000).selectExpr("id", "greatest(id, 1) AS n").write.parquet(f"{tmp_path}/numbers")
+    tables = {"numbers": spark.read.parquet(f"{tmp_path}/numbers")}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        rows = suite.failing_rows(suite.Check("numbers", "unique", ("n",)), tables, store=store)
+        assert "BroadcastHashJoin" in plan_text(rows) and "SortMergeJoin" not in plan_text(rows)
+        assert sorted(r["id"] for r in rows.collect()) == [0, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_superseded_versions_are_found_in_one_shuffle_per_extract(spark, landing):
     audit = jobs.restatement_audit(spark, landing)
     assert shuffles(audit) == 2
