@@ -16,6 +16,8 @@ from lookthrough.sources.schemas import SCHEMAS
 
 
 LINE_KEY = ["source_file", "line_no"]
+#: Rows that one task gets on average when they are dealt out for comparison.
+ROWS_PER_TASK = 250_000
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -27,6 +29,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def dealt_out(df: DataFrame, *columns: str, rows: int | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows dealt out by ``columns`` over as many tasks as their number calls for.
+
+    The session's number of shuffle partitions is fixed, so with it alone a
+    task's share would grow with the table.  Without ``rows``, a bound of their
+    number, they are counted first.  For a stored table that reads little
+    more than the files' footers; give ``rows`` where ``df`` needs a shuffle.
+    """
+    tasks = -(-(df.count() if rows is None else rows) // rows_per_task)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, *columns)
+    return df.repartition(*columns)
+
+
 def loaded_lines(df: DataFrame, together: Sequence[str] = LINE_KEY) -> DataFrame:
     """Each delivered line once: replayed copies collapse.
 
@@ -37,7 +53,7 @@ def loaded_lines(df: DataFrame, together: Sequence[str] = LINE_KEY) -> DataFrame
     nearly the whole file in memory and shorten nothing.  Filters on any
     column still reach the scan.
     """
-    return df.repartition(*together).distinct()
+    return dealt_out(df, *together).distinct()
 
 
 def read_fund_data(spark: SparkSession, source_dir: str, dedupe: bool = True) -> DataFrame:
