@@ -18,7 +18,7 @@ from lookthrough.operators import current_versions, roll_forward, version_order
 from lookthrough.operators.versions import TIEBREAK
 from lookthrough.plans.facts import COMPANY_TXN_KEY, FUND_TXN_KEY
 from lookthrough.plans.nav import CASHFLOW_TYPES, NAV_TYPES
-from lookthrough.sources.landing import loaded_lines
+from lookthrough.sources.landing import dealt_out, loaded_lines
 
 FUND_SCD_ATTRIBUTES = ["fund_size", "fund_strategy", "country", "region"]
 COMPANY_SCD_ATTRIBUTES = ["company_name", "sector", "country", "region"]
@@ -281,13 +281,15 @@ def scd2_history(stg: DataFrame, key: str, attributes: Sequence[str]) -> DataFra
     are dealt out before they are compared, so that no task compares all that
     it read.
     """
+    lines = stg.where(F.col(key).isNotNull())
+    rows = lines.count()
     snaps = (
-        stg.where(F.col(key).isNotNull())
-        .repartition(key, "extracted_at")
+        dealt_out(lines, key, "extracted_at", rows=rows)
         .groupBy(key, "extracted_at")
         .agg(F.max(F.struct("source_file", "line_no", *attributes)).alias("_s"))
         .select(key, "extracted_at", *[F.col(f"_s.{a}").alias(a) for a in attributes])
     )
+    snaps = dealt_out(snaps, key, rows=rows)
     w = Window.partitionBy(key).orderBy("extracted_at")
     same = F.lit(True)
     for a in attributes:

@@ -6,7 +6,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from lookthrough import jobs
 from lookthrough.functions import returns
-from lookthrough.plans import suite
+from lookthrough.plans import history, staging, suite
 from lookthrough.sources import landing as landing_tables
 from tests.rows import company_lines, fund_lines
 from tests.test_plans import plan_text
@@ -38,7 +38,7 @@ def test_more_lines_go_to_more_tasks(spark, monkeypatch):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     monkeypatch.setattr(landing_tables.dealt_out, "__kwdefaults__", {"rows": None, "rows_per_task": 2})
     lines = company_lines(spark, [{"fund": "F", "id": i, "date": "2020-03-31", "amount": 1} for i in range(2 * partitions + 3)])
-    for df, shuffled in ((landing_tables.loaded_lines(lines), 1),):
+    for df, shuffled in ((landing_tables.loaded_lines(lines), 1), (history.company_scd2_history(staging.stage_companies(lines)), 2)):
         assert plan_text(df).count(f", {partitions + 2}), REPARTITION_BY_NUM") == shuffles(df) == shuffled
         assert df.count() == 2 * partitions + 3
 
