@@ -16,6 +16,7 @@ from lookthrough import jobs
 from lookthrough.plans import quality
 from lookthrough.sources import Warehouse, read_table
 from lookthrough.streaming import ingest, quality_stream, refresh
+from lookthrough.streaming import jobs as stream_jobs
 from tests.compare import rows_equal
 from tests.conftest import data_root
 
@@ -140,3 +141,8 @@ def test_quality_stream_counts_each_line_once(spark, source, deliveries):
     ok, msg = rows_equal(got.collect(), expected.select(*quality_stream.SCORE_COLUMNS).collect())
     assert ok, msg
     assert got.where(F.col("rows") <= 0).count() == 0
+
+
+def test_nav_refresh_of_an_empty_landing_folder_is_an_empty_table(spark, source):
+    refreshed = stream_jobs.streaming_nav_refresh(spark, _fresh_dir())
+    assert refreshed.dtypes == jobs.fund_nav_model(spark, source).dtypes and refreshed.isEmpty()
