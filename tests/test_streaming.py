@@ -146,3 +146,8 @@ def test_quality_stream_counts_each_line_once(spark, source, deliveries):
 def test_nav_refresh_of_an_empty_landing_folder_is_an_empty_table(spark, source):
     refreshed = stream_jobs.streaming_nav_refresh(spark, _fresh_dir())
     assert refreshed.dtypes == jobs.fund_nav_model(spark, source).dtypes and refreshed.isEmpty()
+
+
+def test_company_nav_refresh_of_an_empty_landing_folder_is_an_empty_table(spark, source):
+    refreshed = stream_jobs.streaming_company_nav_refresh(spark, _fresh_dir())
+    assert refreshed.dtypes == jobs.company_nav_implied_model(spark, source).dtypes and refreshed.isEmpty()
